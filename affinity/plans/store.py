@@ -112,7 +112,7 @@ class TableStore:
 
     def commit(
         self,
-        replace: dict[str, DataFrame | str] | None = None,
+        replace: dict[str, DataFrame | str | list[str]] | None = None,
         append: dict[str, str] | None = None,
         drop: list[str] | tuple[str, ...] = (),
         meta: dict | None = None,
@@ -135,7 +135,7 @@ class TableStore:
             if isinstance(value, DataFrame):
                 table_schemas[name] = value.schema.json()
                 value = self.write(name, value)
-            tables[name] = [value]
+            tables[name] = list(value) if isinstance(value, list) else [value]
         for name, path in (append or {}).items():
             tables.setdefault(name, []).append(path)
         for name, schema in (schemas or {}).items():
