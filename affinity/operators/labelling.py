@@ -76,3 +76,28 @@ def rental_inventory_lookup(inputs: Inputs) -> DataFrame:
     return customer_rental_categories(inputs, extra=("inventory_id",)).orderBy(
         F.col("name").asc_nulls_last()
     )
+
+
+# SQL (DuckDB dialect, tables registered under their own names) stating the
+# labelled rentals: every rental joined by equal ids to its customer, copy,
+# film, bridge rows and category.
+LABELLED_RENTALS_CTE = """
+labelled as (
+  select r.rental_id, r.rental_date, r.inventory_id, r.customer_id, p.first_name, p.last_name, p.email,
+         p.active, p.store_id, p.create_date, f.film_id, c.category_id, c.name
+  from rental r
+  join patron p on r.customer_id = p.customer_id
+  join inventory i on r.inventory_id = i.inventory_id
+  join film f on i.film_id = f.film_id
+  join film_category fc on f.film_id = fc.film_id
+  join category c on fc.category_id = c.category_id)
+"""
+
+CUSTOMER_RENTAL_CATEGORIES_SQL = (
+    "with " + LABELLED_RENTALS_CTE + "select customer_id, first_name, last_name, email, name, active from labelled"
+)
+
+RENTAL_INVENTORY_LOOKUP_SQL = (
+    "with " + LABELLED_RENTALS_CTE
+    + "select customer_id, first_name, last_name, email, name, active, inventory_id from labelled order by name nulls last"
+)

@@ -64,3 +64,30 @@ def ranked_labels(counts: DataFrame, keys: Sequence[str] = ("customer_id",)) ->
 
     order = Window.partitionBy(*keys).orderBy(F.col("rentals").desc(), F.col("name").asc())
     return counts.where(F.col("name").isNotNull()).withColumn("rank", F.row_number().over(order))
+
+
+# SQL stating per-customer label counts and favourites over the labelled rentals.
+FAVOURITE_CTES = """
+counts as (select customer_id, name, count(*) as rentals from labelled group by customer_id, name),
+ranked as (
+  select customer_id, name, rentals,
+         row_number() over (partition by customer_id order by rentals desc, name) as rk
+  from counts where name is not null),
+favourite as (
+  select k.customer_id, r.name as mode
+  from (select distinct customer_id from labelled) k
+  left join ranked r on r.customer_id = k.customer_id and r.rk = 1)
+"""
+
+
+def _preferred_sql() -> str:
+    from affinity.operators.labelling import LABELLED_RENTALS_CTE
+
+    return "with " + LABELLED_RENTALS_CTE + "," + FAVOURITE_CTES + "select customer_id, mode from favourite"
+
+
+PREFERRED_CATEGORY_SQL = _preferred_sql()
+
+CUSTOMER_CATEGORY_COUNTS_SQL = PREFERRED_CATEGORY_SQL.replace(
+    "select customer_id, mode from favourite", "select customer_id, name, rentals from counts"
+)

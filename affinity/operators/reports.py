@@ -83,3 +83,52 @@ def summary_report(detailed: DataFrame) -> DataFrame:
         F.col("preferred_film_category").alias("preferred_category"),
         decode_status(F.col("status")).alias("status"),
     )
+
+
+def _detailed_sql(labelled_cte: str) -> str:
+    from affinity.operators.preference import FAVOURITE_CTES
+
+    counts = ",\n".join(
+        f"    cast(count(*) filter (where l.name = '{label}') as integer) as \"{col}\"" for label, col in REPORT_LABELS
+    )
+    return (
+        "with " + labelled_cte + "," + FAVOURITE_CTES + """,
+detail as (
+  select l.customer_id, l.first_name, l.last_name, l.email, l.active as status,
+""" + counts + """,
+    cast(count(l.name) as integer) as total_rentals
+  from labelled l group by l.customer_id, l.first_name, l.last_name, l.email, l.active)
+select d.*, f.mode as preferred_film_category from detail d join favourite f using (customer_id)
+"""
+    )
+
+
+def _labelled():
+    from affinity.operators.labelling import LABELLED_RENTALS_CTE
+
+    return LABELLED_RENTALS_CTE
+
+
+# SQL stating the detailed and summary reports over the input tables.
+DETAILED_REPORT_SQL = _detailed_sql(_labelled())
+
+SUMMARY_REPORT_SQL = (
+    "with report as (" + DETAILED_REPORT_SQL + """)
+select customer_id, first_name, last_name, email, preferred_film_category as preferred_category,
+       case when status = 1 then 'Active' when status = 0 then 'Inactive' end as status
+from report"""
+)
+
+# The detailed report with repeated rental rows taken once.
+DETAILED_REPORT_DEDUPLICATED_SQL = _detailed_sql(
+    _labelled().replace("from rental r", "from (select distinct * from rental) r")
+)
+
+# The detailed report over the rentals plus every appended row.
+DETAILED_REPORT_WITH_APPENDS_SQL = _detailed_sql(
+    _labelled().replace(
+        "from rental r",
+        "from (select rental_id, rental_date, inventory_id, customer_id from rental union all "
+        "select null, rental_date, inventory_id, customer_id from rental_appends) r",
+    )
+)
