@@ -379,3 +379,146 @@ def detailed_report_deduplicated(inputs: Inputs) -> DataFrame:
 
 def summary_from_inputs(inputs: Inputs) -> DataFrame:
     return summary_report(detailed_report(inputs))
+
+
+# SQL (DuckDB dialect) stating what the analyses above return.
+def _with_favourites(rental_source: str = "rental") -> str:
+    from affinity.operators.labelling import LABELLED_RENTALS_CTE
+    from affinity.operators.preference import FAVOURITE_CTES
+
+    cte = LABELLED_RENTALS_CTE.replace("from rental r", f"from {rental_source} r")
+    return "with " + cte + "," + FAVOURITE_CTES
+
+
+def _with_summary() -> str:
+    from affinity.operators.reports import SUMMARY_REPORT_SQL
+
+    return "with summary as (" + SUMMARY_REPORT_SQL + ")\n"
+
+
+def _with_report() -> str:
+    from affinity.operators.reports import DETAILED_REPORT_SQL
+
+    return "with report as (" + DETAILED_REPORT_SQL + ")\n"
+
+
+_LABEL_LIST = ", ".join(f"'{label}'" for label in LABELS)
+
+CUSTOMER_CATEGORY_MATRIX_SQL = _with_favourites() + "select customer_id, " + ", ".join(
+    f"count(*) filter (where name = '{label}') as \"{col}\"" for label, col in REPORT_LABELS
+) + f""", count(*) filter (where name is not null and name not in ({_LABEL_LIST})) as other_labels,
+  count(*) filter (where name is null) as unlabelled
+from labelled group by customer_id"""
+
+CATEGORY_RENTAL_TOTALS_SQL = _with_favourites() + """select name, count(*) as rentals, count(distinct customer_id) as customers
+from labelled group by name"""
+
+FAVOURITE_CATEGORY_DISTRIBUTION_SQL = _with_summary() + """select preferred_category, status, count(*) as customers
+from summary group by preferred_category, status"""
+
+TIED_FAVOURITES_SQL = _with_favourites() + """, tops as (select customer_id, max(rentals) as top from counts where name is not null group by customer_id)
+select c.customer_id, t.top as top_rentals, list_sort(list(c.name)) as labels, min(c.name) as chosen
+from counts c join tops t on c.customer_id = t.customer_id and c.rentals = t.top
+where c.name is not null group by c.customer_id, t.top having count(*) >= 2"""
+
+TOP3_CATEGORIES_PER_CUSTOMER_SQL = _with_favourites() + """select customer_id, cast(rk as integer) as rank, name, rentals
+from ranked where rk <= 3"""
+
+WIN_BACK_LIST_SQL = _with_summary() + """select customer_id, first_name, last_name, lower(trim(email)) as email, preferred_category
+from summary where status = 'Inactive' and preferred_category is not null and length(trim(email)) > 0"""
+
+NEW_RELEASE_MAILING_SQL = _with_summary() + """, films as (
+  select distinct f.film_id, f.title, c.name
+  from film f join film_category fc on f.film_id = fc.film_id join category c on fc.category_id = c.category_id
+  where f.release_year = (select max(release_year) from film))
+select distinct s.customer_id, f.film_id, f.title, s.preferred_category
+from summary s join films f on f.name = s.preferred_category
+where s.status = 'Active' and s.email is not null"""
+
+FAVOURITE_BY_STORE_SQL = _with_favourites() + """select p.store_id, f.mode as favourite, count(*) as customers
+from favourite f join patron p on f.customer_id = p.customer_id group by p.store_id, f.mode"""
+
+FAVOURITE_BY_SIGNUP_COHORT_SQL = _with_favourites() + """select cast(year(p.create_date) as integer) as cohort_year, f.mode as favourite, count(*) as customers
+from favourite f join patron p on f.customer_id = p.customer_id group by 1, 2"""
+
+CUSTOMER_CATEGORY_DIVERSITY_SQL = _with_favourites() + """select customer_id, count(*) as distinct_labels, cast(sum(rentals) as bigint) as total,
+  cast(max(rentals) as double) / sum(rentals) as favourite_share
+from counts where name is not null group by customer_id"""
+
+VALIDATE_SUMMARY_LIMITS_SQL = _with_summary() + " union all ".join(
+    f"select customer_id, '{col}' as column_name, cast(length({col}) as integer) as value_length, "
+    f"{limit} as max_length from summary where length({col}) > {limit}\n"
+    for col, limit in SUMMARY_LIMITS.items()
+)
+
+UNLISTED_FAVOURITES_SQL = _with_favourites() + f"""select f.customer_id, f.mode as favourite, c.rentals as favourite_rentals
+from favourite f join counts c on c.customer_id = f.customer_id and c.name = f.mode
+where f.mode not in ({_LABEL_LIST})"""
+
+UNKNOWN_STATUS_CUSTOMERS_SQL = _with_report() + """select customer_id, status as status_code, total_rentals
+from report where status is null or status not in (0, 1)"""
+
+SHARED_EMAIL_PATRONS_SQL = """select lower(trim(email)) as email, count(*) as patrons, list_sort(list(customer_id)) as customer_ids
+from patron where email is not null group by 1 having count(*) >= 2"""
+
+_FOLD = "strip_accents(lower(trim({x})))"
+
+CATEGORY_LABEL_VARIANTS_SQL = _with_favourites() + f""", labels(report_label) as (values {", ".join(f"('{label}')" for label in LABELS)}),
+variants as (
+  select c.category_id, c.name, l.report_label from category c join labels l
+  on {_FOLD.format(x="c.name")} = {_FOLD.format(x="l.report_label")} where c.name <> l.report_label)
+select v.category_id, v.name, v.report_label, count(x.category_id) as labelled_rentals
+from variants v left join labelled x on x.category_id = v.category_id
+group by v.category_id, v.name, v.report_label"""
+
+PREFERRED_CATEGORY_NORMALISED_SQL = _with_favourites(
+).replace(
+    "join category c on fc.category_id = c.category_id",
+    f"""join (select c0.category_id, coalesce(l.report_label, c0.name) as name from category c0
+           left join (values {", ".join(f"('{label}')" for label in LABELS)}) l(report_label)
+           on {_FOLD.format(x="c0.name")} = {_FOLD.format(x="l.report_label")}) c on fc.category_id = c.category_id""",
+) + "select customer_id, mode from favourite"
+
+COPIES_IN_CATEGORY_SQL = _with_favourites() + """select inventory_id, film_id, count(*) as rentals, count(distinct customer_id) as customers
+from labelled where name = 'Sports' group by inventory_id, film_id"""
+
+PREFERRED_CATEGORY_AS_OF_SQL = _with_favourites(
+    "(select * from rental where rental_date < timestamp '2024-01-01 00:00:00')"
+) + "select customer_id, mode from favourite"
+
+MONTHLY_CATEGORY_RENTALS_SQL = _with_favourites() + """select cast(date_trunc('month', rental_date) as date) as month, name,
+  count(*) as rentals, count(distinct customer_id) as customers
+from labelled group by 1, 2"""
+
+FILM_POPULARITY_BY_CATEGORY_SQL = _with_favourites() + """, per_film as (select name, film_id, count(*) as rentals from labelled where name is not null group by name, film_id),
+top as (select *, row_number() over (partition by name order by rentals desc, film_id) as rk from per_film)
+select t.name, cast(t.rk as integer) as rank, t.film_id, f.title, t.rentals
+from top t join film f on f.film_id = t.film_id where t.rk <= 10"""
+
+RENTALS_PER_CUSTOMER_HISTOGRAM_SQL = _with_report() + """select cast(case when total_rentals = 0 then 0 else 1 << (length(bin(total_rentals)) - 1) end as bigint) as bucket,
+  count(*) as customers, cast(sum(total_rentals) as bigint) as rentals
+from report group by 1"""
+
+HOUSE_ACCOUNT_SHARE_SQL = _with_report() + """, ranked as (
+  select customer_id, total_rentals, row_number() over (order by total_rentals desc, customer_id) as rk,
+         total_rentals / sum(total_rentals) over () as share from report)
+select cast(rk as integer) as rank, customer_id, total_rentals, share from ranked where rk <= 20"""
+
+CATEGORY_PAIR_AFFINITY_SQL = _with_favourites() + """, sets as (select distinct customer_id, name from labelled where name is not null),
+per_label as (select name, count(*) as n from sets group by name)
+select a.name as name_a, b.name as name_b, count(*) as customers, pa.n as customers_a, pb.n as customers_b
+from sets a join sets b on a.customer_id = b.customer_id and a.name < b.name
+join per_label pa on pa.name = a.name join per_label pb on pb.name = b.name
+group by a.name, b.name, pa.n, pb.n"""
+
+YEARLY_FAVOURITE_SNAPSHOTS_SQL = _with_favourites() + """, years as (select unnest(range(year(min(rental_date)), year(max(rental_date)) + 1)) as y from rental),
+snap as (select y.y as year, l.customer_id, l.name, count(*) as n
+  from years y join labelled l on l.rental_date < make_timestamp(cast(y.y + 1 as bigint), 1, 1, 0, 0, 0)
+  group by 1, 2, 3),
+ranked_snap as (select *, row_number() over (partition by customer_id, year order by n desc, name) as rk
+  from snap where name is not null)
+select k.customer_id, cast(k.year as integer) as year,
+  cast(coalesce(sum(k.n) filter (where k.name is not null), 0) as bigint) as total_rentals,
+  max(r.name) as favourite
+from snap k left join ranked_snap r on r.customer_id = k.customer_id and r.year = k.year and r.rk = 1
+group by k.customer_id, k.year"""

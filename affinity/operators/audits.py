@@ -192,3 +192,69 @@ def late_appended_rentals(appends: DataFrame, min_delay: dt.timedelta = dt.timed
         delay.cast("double").alias("delay_days"),
         (F.trunc(F.col("rental_date").cast("date"), "month") < F.trunc(F.col("last_update").cast("date"), "month")).alias("closed_month"),
     )
+
+
+# SQL (DuckDB dialect) stating what the audits above return.
+_COPY_STATUS_SQL = """
+film_status as (
+  select fc.film_id, bool_or(c.category_id is not null) as has_category
+  from film_category fc left join category c on fc.category_id = c.category_id group by fc.film_id),
+copy_status as (
+  select i.inventory_id, f.film_id is not null as film_ok, s.film_id is not null as has_bridge,
+         coalesce(s.has_category, false) as has_category
+  from inventory i left join film f on f.film_id = i.film_id left join film_status s on s.film_id = i.film_id)
+"""
+
+RENTAL_JOIN_LOSSES_SQL = "with " + _COPY_STATUS_SQL + """select r.rental_id,
+  case when p.customer_id is null then 'customer' when cs.inventory_id is null then 'copy'
+       when not cs.film_ok then 'film' when not cs.has_bridge then 'bridge' when not cs.has_category then 'category' end as reason
+from rental r left join patron p on p.customer_id = r.customer_id left join copy_status cs on cs.inventory_id = r.inventory_id
+where p.customer_id is null or cs.inventory_id is null or not cs.film_ok or not cs.has_bridge or not cs.has_category"""
+
+DUPLICATE_RENTAL_ROWS_SQL = """select rental_id, count(*) as copies,
+  count(distinct (rental_date, inventory_id, customer_id, return_date, staff_id, last_update)) = 1 as identical
+from rental where rental_id is not null group by rental_id having count(*) >= 2"""
+
+
+def _orphan_sql(source: str, column: str, target: str, target_column: str) -> str:
+    return f"""select '{source}.{column}' as reference,
+  count(*) filter (where s.{column} is not null and t.{target_column} is null) as orphan_rows,
+  count(*) filter (where s.{column} is null) as null_rows,
+  count(distinct s.{column}) filter (where s.{column} is not null and t.{target_column} is null) as orphan_ids
+from {source} s left join (select distinct {target_column} from {target}) t on s.{column} = t.{target_column}"""
+
+
+ORPHAN_REFERENCES_SQL = "\nunion all\n".join([
+    _orphan_sql("rental", "customer_id", "patron", "customer_id"),
+    _orphan_sql("rental_appends", "customer_id", "patron", "customer_id"),
+    _orphan_sql("rental", "inventory_id", "inventory", "inventory_id"),
+    _orphan_sql("rental_appends", "inventory_id", "inventory", "inventory_id"),
+    _orphan_sql("inventory", "film_id", "film", "film_id"),
+    _orphan_sql("film_category", "film_id", "film", "film_id"),
+    _orphan_sql("film_category", "category_id", "category", "category_id"),
+])
+
+UNCATEGORISED_FILMS_SQL = """select f.film_id, (select count(*) from rental r join inventory i on r.inventory_id = i.inventory_id
+  where i.film_id = f.film_id) as rentals
+from film f where not exists (
+  select 1 from film_category fc join category c on fc.category_id = c.category_id where fc.film_id = f.film_id)"""
+
+
+def _labelled_cte() -> str:
+    from affinity.operators.labelling import LABELLED_RENTALS_CTE
+
+    return LABELLED_RENTALS_CTE
+
+
+CUSTOMERS_WITHOUT_REPORT_SQL = "with " + _labelled_cte() + """select p.customer_id,
+  case when count(r.customer_id) = 0 then 'no rentals' else 'unlabelled rentals' end as reason, count(r.customer_id) as rentals
+from patron p left join rental r on r.customer_id = p.customer_id
+where p.customer_id not in (select customer_id from labelled) group by p.customer_id"""
+
+FEED_QUARANTINE_SQL = """select a.*, case when p.customer_id is null and i.inventory_id is null then 'both'
+  when p.customer_id is null then 'customer' else 'copy' end as reason
+from rental_appends a left join patron p on p.customer_id = a.customer_id left join inventory i on i.inventory_id = a.inventory_id
+where p.customer_id is null or i.inventory_id is null"""
+
+CLEAN_RENTAL_HISTORY_SQL = """select d.* from (select distinct * from rental) d
+where d.customer_id in (select customer_id from patron) and d.inventory_id in (select inventory_id from inventory)"""

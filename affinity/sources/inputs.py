@@ -124,3 +124,9 @@ def input_row_counts(inputs: Inputs) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# SQL (DuckDB dialect) stating the row counts of the input tables.
+INPUT_ROW_COUNTS_SQL = "\nunion all\n".join(
+    f"select '{name}' as table_name, count(*) as row_count from {name}" for name in INPUT_TABLES
+)
