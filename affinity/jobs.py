@@ -434,3 +434,24 @@ def approx_film_heavy_hitters(spark, folder):
 
 def detailed_report_deduplicated(spark, folder):
     return analysis.detailed_report_deduplicated(_inputs(spark, folder))
+
+
+# -- models ---------------------------------------------------------------------------------
+
+
+def customer_taste_segments(spark, folder, k: int = 6):
+    from affinity.operators import models
+
+    return models.customer_taste_segments(_inputs(spark, folder), k)
+
+
+def churn_propensity(spark, folder):
+    from affinity.operators import models
+
+    return models.churn_propensity(_inputs(spark, folder))
+
+
+def next_category_recommendation(spark, folder):
+    from affinity.operators import models
+
+    return models.next_category_recommendation(_inputs(spark, folder))
