@@ -359,11 +359,8 @@ def approx_film_heavy_hitters(inputs: Inputs, support: float = 0.002) -> DataFra
     """
     joined = inputs.rental.select("inventory_id").join(inputs.inventory.select("inventory_id", "film_id"), "inventory_id")
     per_film = joined.groupBy("film_id").agg(F.count(F.lit(1)).alias("rentals_approx"))
-    total = per_film.agg(F.sum("rentals_approx").alias("_n")).withColumn("_k", F.lit(0))
-    keyed = per_film.withColumn("_k", F.lit(0))
-    return keyed.join(F.broadcast(total), "_k").where(
-        F.col("rentals_approx") >= F.col("_n") * (0.75 * support)
-    ).select("film_id", "rentals_approx")
+    total = per_film.agg(F.sum("rentals_approx")).scalar()
+    return per_film.where(F.col("rentals_approx") >= total * (0.75 * support))
 
 
 def detailed_report_deduplicated(inputs: Inputs) -> DataFrame:
