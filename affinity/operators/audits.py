@@ -165,8 +165,11 @@ def classify_rental_history(inputs: Inputs) -> DataFrame:
     distinct = inputs.rental.repartition("rental_id").dropDuplicates()
     per_id = F.count(F.lit(1)).over(Window.partitionBy("rental_id"))
     guarded = distinct.withColumn(
-        "_n", F.when(per_id > 1, F.raise_error(F.concat(F.lit("rental_id carries two different rows: "), F.col("rental_id").cast("string")))).otherwise(per_id)
-    ).drop("_n")
+        "rental_id",
+        F.when(per_id > 1, F.raise_error(F.concat(
+            F.lit("rental_id carries two different rows: "), F.col("rental_id").cast("string")
+        ))).otherwise(F.col("rental_id")).cast("bigint"),
+    )
     customers = _flag(inputs.patron, "customer_id", "_c")
     copies = _flag(inputs.inventory, "inventory_id", "_i")
     flagged = guarded.join(customers, "customer_id", "left").join(copies, "inventory_id", "left")

@@ -16,6 +16,9 @@ from affinity.plans import fs
 from affinity.schemas import SUMMARY_REPORT_SCHEMA
 
 COMPLETE_MARKER = "_EXPORT_COMPLETE"
+# Marker the reader substitutes for a quoted empty field, so an empty string
+# stays apart from NULL (an unquoted empty field).
+_EMPTY_MARK = "\u0000empty\u0000"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -23,7 +26,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "escape": '"',
 }
@@ -35,7 +37,7 @@ def export_summary(summary: DataFrame, folder: str) -> str:
         "errorifexists"
     ).csv(folder)
     spark = summary.sparkSession
-    count = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").schema(SUMMARY_REPORT_SCHEMA).csv(folder).count()
+    count = _reader(spark).csv(folder).count()
     fs.write_text(spark, f"{folder}/{COMPLETE_MARKER}", f"rows={count}\n")
     return folder
 
@@ -44,10 +46,18 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read a completed export back with the summary report's types."""
     if not fs.exists(spark, f"{folder}/{COMPLETE_MARKER}"):
         raise FileNotFoundError(f"export {folder} is not complete")
+    raw = _reader(spark).csv(folder)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in SUMMARY_REPORT_SCHEMA.fields
+    ])
+
+
+def _reader(spark: SparkSession):
     return (
         spark.read.options(**_CSV_OPTIONS)
         .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(SUMMARY_REPORT_SCHEMA)
-        .csv(folder)
-        .select(*[F.col(f.name) for f in SUMMARY_REPORT_SCHEMA.fields])
     )
