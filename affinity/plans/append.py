@@ -57,9 +57,17 @@ def pending_batches(store: TableStore, appends: DataFrame, version: Version | No
     return appends.join(applied, "batch_id", "left_anti")
 
 
+def largest_rental_id(store: TableStore, version: Version) -> int:
+    """The largest rental id so far: kept in the manifest once known, else one scan of the id column."""
+    if "max_rental_id" in version.meta:
+        return int(version.meta["max_rental_id"])
+    top = store.read("rental", version).agg(F.max("rental_id")).first()[0]
+    return int(top) if top is not None else 0
+
+
 def write_appended(store: TableStore, appends: DataFrame, version: Version) -> tuple[str, int]:
     """Write appended rows with new ids to a data folder (unpublished); return it and the new largest id."""
-    max_before = int(version.meta.get("max_rental_id", 0))
+    max_before = largest_rental_id(store, version)
     path = store.write(APPENDED, assign_rental_ids(appends, max_before))
     top = store.spark.read.schema(APPENDED_SCHEMA).parquet(path).agg(F.max("rental_id")).first()[0]
     return path, max(max_before, int(top) if top is not None else max_before)
@@ -94,8 +102,8 @@ def refresh_on_append(store: TableStore, appends: DataFrame, meta: dict | None =
         append={"rental": path, APPENDED: path},
         replace={"customer_rental_categories": labelled_path, "preferred_category": preferred_path},
         schemas={
-            "customer_rental_categories": spark.read.parquet(labelled_path).schema,
-            "preferred_category": spark.read.parquet(preferred_path).schema,
+            "customer_rental_categories": store.schema_of(labelled_path),
+            "preferred_category": store.schema_of(preferred_path),
         },
         meta=extra,
     )
@@ -139,8 +147,8 @@ def incremental_preferred_refresh(store: TableStore, appends: DataFrame) -> Vers
     appended = spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(path)
     new_labelled = customer_rental_categories(inputs.with_rental(appended))
     labelled_part = store.write("customer_rental_categories", new_labelled)
-    labelled_all = store.read("customer_rental_categories", version).unionByName(spark.read.parquet(labelled_part))
-    touched = spark.read.parquet(labelled_part).select("customer_id").distinct()
+    labelled_all = store.read("customer_rental_categories", version).unionByName(store.read_path(labelled_part))
+    touched = store.read_path(labelled_part).select("customer_id").distinct()
     old = store.read("preferred_category", version)
     recomputed = preferred_from_labelled(labelled_all.join(touched, "customer_id", "left_semi"))
     preferred = old.join(touched, "customer_id", "left_anti").unionByName(recomputed)

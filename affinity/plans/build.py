@@ -63,11 +63,7 @@ def attach_inputs(store: TableStore, folder: str, tables: list[str] | None = Non
         read_input(store.spark, path, name)
         replace[name] = path
         schemas[name] = INPUT_SCHEMAS[name]
-    version = store.commit(replace=replace, schemas=schemas)
-    if "rental" in replace:
-        top = store.read("rental", version).agg(F.max("rental_id")).first()[0]
-        version = store.commit(meta={"max_rental_id": int(top) if top is not None else 0})
-    return version
+    return store.commit(replace=replace, schemas=schemas)
 
 
 def replace_input(store: TableStore, table: str, df: DataFrame) -> Version:
@@ -112,7 +108,7 @@ def create_empty_summary(store: TableStore) -> str:
 def build_labelled_and_preferred(store: TableStore, inputs: Inputs) -> tuple[str, str]:
     """Write the labelled rentals from ``inputs``, then the favourites from the written copy."""
     labelled_path = store.write("customer_rental_categories", customer_rental_categories(inputs))
-    labelled = store.spark.read.parquet(labelled_path)
+    labelled = store.read_path(labelled_path)
     preferred_path = store.write("preferred_category", preferred_from_labelled(labelled))
     return labelled_path, preferred_path
 
@@ -124,7 +120,7 @@ def full_build(store: TableStore) -> DataFrame:
     labelled_path, preferred_path = build_labelled_and_preferred(store, inputs)
     summary_path = create_empty_summary(store)
     spark = store.spark
-    detailed = detailed_report_from_stored(spark.read.parquet(labelled_path), spark.read.parquet(preferred_path))
+    detailed = detailed_report_from_stored(store.read_path(labelled_path), store.read_path(preferred_path))
     detailed_path = store.write("detailed_report", detailed)
     version = store.commit(
         replace={
@@ -133,19 +129,11 @@ def full_build(store: TableStore) -> DataFrame:
             "summary_report": summary_path,
             "detailed_report": detailed_path,
         },
-        schemas=_schemas_of(spark, {
-            "customer_rental_categories": labelled_path,
-            "preferred_category": preferred_path,
-            "detailed_report": detailed_path,
-        }) | {"summary_report": SUMMARY_REPORT_SCHEMA},
+        schemas={"summary_report": SUMMARY_REPORT_SCHEMA},
     )
     return store.read("detailed_report", version)
 
 
-def _schemas_of(spark, paths: dict[str, str]) -> dict[str, T.StructType]:
-    return {name: spark.read.parquet(path).schema for name, path in paths.items()}
-
-
 def refresh_reports(store: TableStore) -> WriteOutcome:
     """Rebuild the detailed report from the stored tables, then the summary from it.
 
@@ -168,7 +156,7 @@ def refresh_summary_on_detail(store: TableStore) -> WriteOutcome:
 
 def _publish_summary(store: TableStore, detailed_path: str, replace_detailed: bool) -> WriteOutcome:
     spark = store.spark
-    rows = summary_report(spark.read.parquet(detailed_path))
+    rows = summary_report(store.read_path(detailed_path))
     try:
         summary_path = write_summary(store, rows)
     except SummaryLimitExceeded as exc:
@@ -177,7 +165,7 @@ def _publish_summary(store: TableStore, detailed_path: str, replace_detailed: bo
     schemas = {"summary_report": SUMMARY_REPORT_SCHEMA}
     if replace_detailed:
         replace["detailed_report"] = detailed_path
-        schemas["detailed_report"] = spark.read.parquet(detailed_path).schema
+        schemas["detailed_report"] = store.schema_of(detailed_path)
     version = store.commit(replace=replace, schemas=schemas)
     return WriteOutcome(store.read("summary_report", version), True)
 

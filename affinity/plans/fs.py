@@ -59,3 +59,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, modification time, length) of ``path``, or None when it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return (str(status.getPath()), int(status.getModificationTime()), int(status.getLen()))

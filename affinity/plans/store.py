@@ -63,6 +63,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- versions -----------------------------------------------------------------
     def _version_path(self, number: int) -> str:
@@ -91,8 +92,18 @@ class TableStore:
         """Write ``df`` to a fresh data folder of ``table`` and return its path (not yet published)."""
         path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema
         return path
 
+    def read_path(self, path: str) -> DataFrame:
+        """Read a data folder this store wrote, with the schema it was written with."""
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
+    def schema_of(self, path: str) -> T.StructType:
+        return self._schemas.get(path) or self.spark.read.parquet(path).schema
+
     def has(self, table: str, version: Version | None = None) -> bool:
         return table in (version or self.latest()).tables
 
@@ -135,6 +146,8 @@ class TableStore:
             if isinstance(value, DataFrame):
                 table_schemas[name] = value.schema.json()
                 value = self.write(name, value)
+            elif isinstance(value, str) and value in self._schemas and name not in (schemas or {}):
+                table_schemas[name] = self._schemas[value].json()
             tables[name] = list(value) if isinstance(value, list) else [value]
         for name, path in (append or {}).items():
             tables.setdefault(name, []).append(path)

@@ -74,8 +74,31 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
     return df.select(*cols)
 
 
+# Files whose stored schema was already checked in this process, keyed by
+# (path, modification time, length), with whether it equals the declared one.
+_CHECKED: dict[tuple, bool] = {}
+
+
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one input table from ``path`` with its declared schema."""
+    """Read one input table from ``path`` with its declared schema.
+
+    The stored schema is checked once per file version; later reads pass the
+    declared schema to the reader, which skips schema inference.
+    """
+    from affinity.plans.fs import fingerprint
+
+    key = fingerprint(spark, path)
+    exact = _CHECKED.get(key) if key is not None else None
+    if exact is None:
+        stored = spark.read.parquet(path)
+        conform(stored, table)
+        declared = INPUT_SCHEMAS[table]
+        types = {f.name: f.dataType for f in stored.schema.fields}
+        exact = all(types[f.name] == f.dataType for f in declared.fields)
+        if key is not None:
+            _CHECKED[key] = exact
+    if exact:
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
     return conform(spark.read.parquet(path), table)
 
 

@@ -50,16 +50,16 @@ def refresh_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str,
     replace = {"customer_rental_categories": labelled_path, "preferred_category": preferred_path}
     meta = _stream_meta(version, stream, epoch, max_rental_id=top)
     schemas = {
-        "customer_rental_categories": spark.read.parquet(labelled_path).schema,
-        "preferred_category": spark.read.parquet(preferred_path).schema,
+        "customer_rental_categories": store.schema_of(labelled_path),
+        "preferred_category": store.schema_of(preferred_path),
     }
     if reports:
-        detailed = detailed_report_from_stored(spark.read.parquet(labelled_path), spark.read.parquet(preferred_path))
+        detailed = detailed_report_from_stored(store.read_path(labelled_path), store.read_path(preferred_path))
         detailed_path = store.write("detailed_report", detailed)
         replace["detailed_report"] = detailed_path
-        schemas["detailed_report"] = spark.read.parquet(detailed_path).schema
+        schemas["detailed_report"] = store.schema_of(detailed_path)
         try:
-            replace["summary_report"] = write_summary(store, summary_report(spark.read.parquet(detailed_path)))
+            replace["summary_report"] = write_summary(store, summary_report(store.read_path(detailed_path)))
             schemas["summary_report"] = SUMMARY_REPORT_SCHEMA
             meta["summary_rejected"] = None
         except SummaryLimitExceeded as exc:
@@ -94,12 +94,12 @@ def change_feed_batch(store: TableStore, batch: DataFrame, epoch: int, stream: s
     spark = store.spark
     inputs = inputs_from_store(store, version)
     path, top = write_appended(store, batch, version)
-    appended = spark.read.parquet(path)
+    appended = store.read_path(path)
     alerts = favourite_changes_per_batch(label_counts(inputs), batch_label_counts(inputs, appended))
     alerts_path = store.write("favourite_alerts", alerts)
     store.commit(
         append={"rental": path, APPENDED: path, "favourite_alerts": alerts_path},
-        schemas={"favourite_alerts": spark.read.parquet(alerts_path).schema},
+        schemas={"favourite_alerts": store.schema_of(alerts_path)},
         meta=_stream_meta(version, stream, epoch, max_rental_id=top),
     )
 
