@@ -55,8 +55,14 @@ def labelled_facts(inputs: Inputs, rental_columns: tuple[str, ...] = ()) -> Data
 
 
 def keep_known_customers(df: DataFrame, inputs: Inputs) -> DataFrame:
-    """Rows of ``df`` whose ``customer_id`` is a patron."""
-    return df.join(inputs.patron.select("customer_id"), "customer_id", "left_semi")
+    """Rows of ``df`` whose ``customer_id`` is a patron.
+
+    An inner join with the patron ids (unique in ``patron``), not a semi
+    join: Catalyst pushes semi joins below aggregates, which would join the
+    full rental table instead of the aggregated rows; an inner join stays
+    where it is written, after the aggregation.
+    """
+    return df.join(inputs.patron.select("customer_id"), "customer_id")
 
 
 def customer_rental_categories(inputs: Inputs, extra: tuple[str, ...] = ()) -> DataFrame:
