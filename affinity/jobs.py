@@ -72,7 +72,8 @@ def detailed_report(spark: SparkSession, folder: str) -> DataFrame:
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Summary rows; the stored copy is written only when every value fits its declared limit."""
     store = open_store(spark, folder, "summary")
-    rows = reports.summary_report(reports.detailed_report(build.inputs_from_store(store)))
+    detailed = store.write("detailed_report", reports.detailed_report(build.inputs_from_store(store)))
+    rows = reports.summary_report(store.read_path(detailed))
     try:
         path = build.write_summary(store, rows)
     except build.SummaryLimitExceeded:
@@ -163,7 +164,8 @@ def append_literal_rental(
 
 def export_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder, "export")
-    rows = reports.summary_report(reports.detailed_report(build.inputs_from_store(store)))
+    detailed = store.write("detailed_report", reports.detailed_report(build.inputs_from_store(store)))
+    rows = reports.summary_report(store.read_path(detailed))
     target = f"{store.root}/exports/summary-{store.latest().number:06d}"
     export.export_summary(rows, target)
     return export.read_export(spark, target)

@@ -90,7 +90,20 @@ def _is_limit_error(exc: Exception) -> bool:
 
 
 def write_summary(store: TableStore, summary: DataFrame) -> str:
-    """Write summary rows under the declared string limits; raise :class:`SummaryLimitExceeded` if one is broken."""
+    """Write summary rows under the declared string limits; raise :class:`SummaryLimitExceeded` if one is broken.
+
+    A first pass looks for an offending value (a cheap scan at customer
+    grain), so a rejected write never launches tasks that fail and get
+    retried; the guard inside the write remains as a backstop.
+    """
+    from affinity.operators.analysis import validate_summary_limits
+
+    offending = validate_summary_limits(summary).first()
+    if offending is not None:
+        raise SummaryLimitExceeded(
+            f"value too long for summary_report.{offending.column_name} "
+            f"(customer {offending.customer_id}: {offending.value_length} > {offending.max_length} characters)"
+        )
     try:
         return store.write("summary_report", _guarded_summary(summary))
     except PySparkException as exc:
