@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.preference import favourite_expr, favourites, label_counts
+from affinity.operators.running import running_sum
 from affinity.sources.inputs import Inputs
 
 
@@ -69,9 +70,10 @@ def favourite_changes_per_batch(base_counts: DataFrame, batch_counts: DataFrame)
     ``base_counts`` are counts before the first batch, ``batch_counts`` the
     counts ``(customer_id, batch_id, name, rentals)`` each batch adds.  For
     every customer a batch reaches, the running count of each of the
-    customer's labels up to that batch comes from one windowed sum per
-    (customer, label); the grid has one row per reached batch and label of
-    the customer, so no group is ever collected whole.
+    customer's labels up to that batch is a running sum per (customer,
+    label) over batch order, split into batch ranges so that a customer in
+    most batches is not sorted in one task; the grid has one row per
+    reached batch and label of the customer, so no group is collected whole.
     """
     points = batch_counts.select("customer_id", "batch_id").distinct()
     labels = base_counts.select("customer_id", "name").unionByName(batch_counts.select("customer_id", "name")).distinct()
@@ -83,10 +85,8 @@ def favourite_changes_per_batch(base_counts: DataFrame, batch_counts: DataFrame)
         .join(base, ["customer_id", "name"], "left")
         .fillna(0, ["delta", "base"])
     )
-    running = Window.partitionBy("customer_id", "name").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    cells = cells.withColumn("after", F.col("base") + F.sum("delta").over(running)).withColumn(
-        "before", F.col("after") - F.col("delta")
-    )
+    cells = running_sum(cells, ["customer_id", "name"], "batch_id", "delta", "_added")
+    cells = cells.withColumn("after", F.col("base") + F.col("_added")).withColumn("before", F.col("after") - F.col("delta"))
     per_point = cells.groupBy("batch_id", "customer_id").agg(
         favourite_expr(count="before").alias("old_favourite"),
         favourite_expr(count="after").alias("new_favourite"),
