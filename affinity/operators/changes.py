@@ -85,7 +85,8 @@ def favourite_changes_per_batch(base_counts: DataFrame, batch_counts: DataFrame)
         .join(base, ["customer_id", "name"], "left")
         .fillna(0, ["delta", "base"])
     )
-    cells = running_sum(cells, ["customer_id", "name"], "batch_id", "delta", "_added")
+    batches = batch_counts.select("batch_id").distinct()
+    cells = running_sum(cells, ["customer_id", "name"], "batch_id", "delta", "_added", positions=batches)
     cells = cells.withColumn("after", F.col("base") + F.col("_added")).withColumn("before", F.col("after") - F.col("delta"))
     per_point = cells.groupBy("batch_id", "customer_id").agg(
         favourite_expr(count="before").alias("old_favourite"),
