@@ -35,8 +35,13 @@ def open_store(spark: SparkSession, folder: str, purpose: str) -> TableStore:
 
 
 def feed_of(folder: str) -> str:
-    """The insert-batch feed of an input folder, as a glob the file stream source can watch."""
-    return table_path(folder, "rental_appends").replace(".parquet", "*.parquet")
+    """The insert-batch feed of an input folder as a pattern the file stream source can watch.
+
+    The one-character class matches only the feed table itself, while making
+    the path a pattern, so the source watches the folder holding it.
+    """
+    path = table_path(folder, "rental_appends")
+    return path[:-1] + "[" + path[-1] + "]"
 
 
 # -- the four derived tables ---------------------------------------------------------------
