@@ -20,9 +20,19 @@ def read_feed(spark: SparkSession, feed: str, max_files_per_trigger: int | None
     return reader.parquet(feed)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Run a stream writer over everything available now, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, processing_time: str | None = None):
+    """Run a stream writer.
+
+    By default it processes everything available now and stops (for jobs
+    started by a scheduler).  With ``processing_time`` (for example
+    ``"1 minute"``) it keeps running with that trigger interval and the
+    started query is returned, for long-running deployments.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query

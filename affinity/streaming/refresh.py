@@ -75,15 +75,22 @@ def stream_rental_refresh(
     max_files_per_trigger: int | None = None,
     stream: str = "rental_refresh",
     on_batch: Callable[[int], None] | None = None,
-) -> None:
-    """Consume the feed; after each micro-batch rebuild the labelled rentals and favourites (and reports)."""
+    processing_time: str | None = None,
+):
+    """Consume the feed; after each micro-batch rebuild the labelled rentals and favourites (and reports).
+
+    Runs to the end of the available feed, or keeps running when
+    ``processing_time`` is given (the started query is returned).
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         refresh_batch(store, batch, epoch, stream, reports)
         if on_batch is not None:
             on_batch(epoch)
 
-    run_to_end(read_feed(store.spark, feed, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
+    return run_to_end(
+        read_feed(store.spark, feed, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint, processing_time
+    )
 
 
 def change_feed_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str) -> None:
