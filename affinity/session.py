@@ -19,6 +19,13 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def apply_recommended(spark: SparkSession) -> SparkSession:
+    """Set :data:`RECOMMENDED_CONF` on a running session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream progress: ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(

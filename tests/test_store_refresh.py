@@ -127,3 +127,22 @@ def test_count_overflow_fails_without_publishing(spark, store):
             "customer_id", *[F.lit(0).cast("bigint").alias(c) for c in LABEL_COLUMNS], "total_rentals"
         ))})
     assert store.latest().number == version
+
+
+def test_build_stopped_midway_publishes_nothing_and_rerun_completes(store, monkeypatch):
+    build.full_build(store)
+    before = store.latest()
+    real_write = TableStore.write
+
+    def failing_write(self, table, df):
+        if table == "detailed_report":
+            raise RuntimeError("stopped")
+        return real_write(self, table, df)
+
+    monkeypatch.setattr(TableStore, "write", failing_write)
+    with pytest.raises(RuntimeError):
+        build.full_build(store)
+    # The drop step was published, so readers see no derived tables, never a partial set.
+    assert not any(store.has(t) for t in DERIVED_TABLES)
+    monkeypatch.setattr(TableStore, "write", real_write)
+    assert rows(build.full_build(store)) == rows(store.read("detailed_report", before))
