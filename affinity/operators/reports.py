@@ -60,14 +60,18 @@ def detailed_report(inputs: Inputs) -> DataFrame:
 def detailed_report_from_stored(labelled: DataFrame, preferred: DataFrame) -> DataFrame:
     """Detailed report from stored labelled rentals and stored favourites.
 
-    Groups the labelled rows by the customer's contact columns, counts each
-    exact label, and attaches the stored ``mode`` as the favourite; customers
-    missing from either stored table are left out.
+    Counts each exact label per customer and attaches the stored ``mode`` as
+    the favourite; customers missing from either stored table are left out.
+    The contact columns come from one patron row per customer (patron ids
+    are unique), so the rows are grouped by ``customer_id`` alone and the
+    contact values carried with ``any_value``: the aggregation key is one
+    64-bit id, not three strings.
     """
     name = F.col("name")
-    aggs = [F.count_if(name == label).alias(column) for label, column in REPORT_LABELS]
+    aggs = [F.any_value(c).alias(c) for c in CONTACT_COLUMNS if c != "customer_id"]
+    aggs += [F.count_if(name == label).alias(column) for label, column in REPORT_LABELS]
     aggs.append(F.count(name).alias("total_rentals"))
-    grouped = labelled.groupBy(*CONTACT_COLUMNS).agg(*aggs)
+    grouped = labelled.groupBy("customer_id").agg(*aggs)
     fav = preferred.select("customer_id", F.col("mode").alias("preferred_film_category"))
     joined = grouped.join(fav, "customer_id").withColumnRenamed("active", "status")
     return _narrow_counts(joined).select(*DETAILED_COLUMNS)
