@@ -361,26 +361,29 @@ def _pair_affinity_from_sets(held: DataFrame) -> DataFrame:
 def yearly_favourite_snapshots(inputs: Inputs) -> DataFrame:
     """Each customer's favourite and labelled total as at every year end of the history.
 
-    Counts per (customer, year, label) are spread over the years from the
-    customer's first labelled year to the last year of the history, and a
-    running sum per (customer, label) gives the totals as at each year end.
-    The grid is bounded by years times labels per customer.
+    One pass over the per-(customer, year, label) counts: a running sum per
+    (customer, label) ordered by year gives the label's count at each year
+    with rentals, and that count holds until the label's next such year (or
+    the last year of the history).  Each window partition holds one label of
+    one customer, at most one row per year.
     """
     rental = inputs.rental.withColumn("year", F.year("rental_date"))
-    bounds = inputs.rental.agg(F.year(F.min("rental_date")).alias("lo"), F.year(F.max("rental_date")).alias("hi")).first()
+    bounds = inputs.rental.agg(F.year(F.max("rental_date")).alias("hi")).first()
     if bounds["hi"] is None:
         return rental.sparkSession.createDataFrame([], "customer_id bigint, year int, total_rentals bigint, favourite string")
     last_year = int(bounds["hi"])
     yearly = label_counts(inputs.with_rental(rental), keys=("year",))
-    first = yearly.groupBy("customer_id").agg(F.min("year").alias("first_year"))
-    names = yearly.select("customer_id", "name").distinct()
-    grid = names.join(first, "customer_id").select(
-        "customer_id", "name", F.explode(F.sequence(F.col("first_year"), F.lit(last_year))).alias("year")
+    by_label = Window.partitionBy("customer_id", "name").orderBy("year")
+    held = yearly.select(
+        "customer_id", "name", "year",
+        F.sum("rentals").over(by_label.rowsBetween(Window.unboundedPreceding, 0)).alias("rentals"),
+        F.lead("year").over(by_label).alias("next_year"),
     )
-    filled = grid.join(yearly, ["customer_id", "name", "year"], "left").fillna(0, ["rentals"])
-    running = Window.partitionBy("customer_id", "name").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = filled.withColumn("rentals", F.sum("rentals").over(running))
-    return cumulative.groupBy("customer_id", "year").agg(
+    spread = held.select(
+        "customer_id", "name", "rentals",
+        F.explode(F.sequence(F.col("year"), F.coalesce(F.col("next_year") - 1, F.lit(last_year)))).alias("year"),
+    )
+    return spread.groupBy("customer_id", "year").agg(
         F.sum(F.when(F.col("name").isNotNull(), F.col("rentals")).otherwise(0)).cast("bigint").alias("total_rentals"),
         favourite_expr().alias("favourite"),
     ).select("customer_id", F.col("year").cast("int").alias("year"), "total_rentals", "favourite")
