@@ -8,6 +8,7 @@ joined at most once per key and never multiplied.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,36 +80,59 @@ def duplicate_rental_rows(rental: DataFrame) -> DataFrame:
     )
 
 
-def _orphans(source: DataFrame, column: str, target: DataFrame, target_column: str, reference: str) -> DataFrame:
-    per_id = source.groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("n"))
-    known = target.select(F.col(target_column).alias("_id")).distinct()
-    absent = per_id.where(F.col("_id").isNotNull()).join(known, "_id", "left_anti")
-    nulls = per_id.where(F.col("_id").isNull()).select(F.lit(None).cast("bigint").alias("o_rows"), F.lit(None).cast("bigint").alias("o_ids"), F.col("n").alias("nulls"))
-    orphans = absent.select(F.col("n").alias("o_rows"), F.lit(1).cast("bigint").alias("o_ids"), F.lit(None).cast("bigint").alias("nulls"))
-    return orphans.unionByName(nulls).agg(
-        F.lit(reference).alias("reference"),
-        F.coalesce(F.sum("o_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("null_rows"),
-        F.coalesce(F.sum("o_ids"), F.lit(0)).cast("bigint").alias("orphan_ids"),
-    )
+# Referencing column -> referenced column, as (table, column, table, column).
+REFERENCES = [
+    ("rental", "customer_id", "patron", "customer_id"),
+    ("rental_appends", "customer_id", "patron", "customer_id"),
+    ("rental", "inventory_id", "inventory", "inventory_id"),
+    ("rental_appends", "inventory_id", "inventory", "inventory_id"),
+    ("inventory", "film_id", "film", "film_id"),
+    ("film_category", "film_id", "film", "film_id"),
+    ("film_category", "category_id", "category", "category_id"),
+]
+
+
+def _tagged_ids(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """``(reference, _id)`` rows: each row of ``df`` once per (reference, column) pair."""
+    cells = F.array(*[F.struct(F.lit(ref).alias("reference"), F.col(c).cast("bigint").alias("_id")) for ref, c in columns])
+    return df.select(F.inline(cells))
 
 
 def orphan_references(inputs: Inputs) -> DataFrame:
-    """Per referencing column: rows pointing at no existing row, NULL rows and distinct absent ids."""
-    refs = [
-        (inputs.rental, "customer_id", inputs.patron, "customer_id", "rental.customer_id"),
-        (inputs.rental_appends, "customer_id", inputs.patron, "customer_id", "rental_appends.customer_id"),
-        (inputs.rental, "inventory_id", inputs.inventory, "inventory_id", "rental.inventory_id"),
-        (inputs.rental_appends, "inventory_id", inputs.inventory, "inventory_id", "rental_appends.inventory_id"),
-        (inputs.inventory, "film_id", inputs.film, "film_id", "inventory.film_id"),
-        (inputs.film_category, "film_id", inputs.film, "film_id", "film_category.film_id"),
-        (inputs.film_category, "category_id", inputs.category, "category_id", "film_category.category_id"),
-    ]
-    parts = [_orphans(*ref) for ref in refs if ref[0] is not None]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Per referencing column: rows pointing at no existing row, NULL rows and distinct absent ids.
+
+    Each table is read once, however many references it holds or receives:
+    referencing columns are unpivoted into ``(reference, id)`` rows and
+    counted per id (map-side partial aggregation, so a hot id costs one row
+    per task), then anti-joined with the referenced ids tagged the same way.
+    """
+    tables = inputs.tables()
+    present = [r for r in REFERENCES if r[0] in tables]
+    sources, targets = {}, {}
+    for src, col, tgt, tcol in present:
+        ref = f"{src}.{col}"
+        sources.setdefault(src, []).append((ref, col))
+        targets.setdefault((tgt, tcol), []).append((ref, tcol))
+    per_id = functools.reduce(
+        DataFrame.unionByName, [_tagged_ids(tables[src], cols) for src, cols in sources.items()]
+    ).groupBy("reference", "_id").agg(F.count(F.lit(1)).alias("n"))
+    known = functools.reduce(
+        DataFrame.unionByName, [_tagged_ids(tables[tgt], cols) for (tgt, _), cols in targets.items()]
+    )
+    # A NULL id matches nothing, so NULL rows pass the anti-join too and are told apart by the id.
+    unmatched = per_id.join(known, ["reference", "_id"], "left_anti")
+    counts = unmatched.groupBy("reference").agg(
+        F.sum(F.when(F.col("_id").isNotNull(), F.col("n"))).alias("orphan_rows"),
+        F.count("_id").alias("orphan_ids"),
+        F.sum(F.when(F.col("_id").isNull(), F.col("n"))).alias("null_rows"),
+    )
+    names = inputs.rental.sparkSession.createDataFrame([(f"{r[0]}.{r[1]}",) for r in present], "reference string")
+    return names.join(counts, "reference", "left").select(
+        "reference",
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.col("orphan_ids"), F.lit(0)).cast("bigint").alias("orphan_ids"),
+    )
 
 
 def uncategorised_films(inputs: Inputs) -> DataFrame:
