@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from affinity.functions.columns import fold_label, fold_text, normalise_email
 from affinity.operators.labelling import copy_labels, keep_known_customers, labelled_facts
-from affinity.operators.preference import favourite_expr, favourites, label_counts, ranked_labels
+from affinity.operators.preference import favourite_expr, favourite_struct, favourites, label_counts, ranked_labels
 from affinity.operators.reports import detailed_report, summary_report
 from affinity.operators.topk import top_k_per_group
 from affinity.schemas import REPORT_LABELS, SUMMARY_LIMITS
@@ -139,13 +139,16 @@ def validate_summary_limits(summary: DataFrame) -> DataFrame:
 
 
 def unlisted_favourites(inputs: Inputs) -> DataFrame:
-    """Customers whose favourite is not exactly one of the sixteen report labels."""
-    counts = label_counts(inputs)
-    pref = favourites(counts, out="favourite").where(F.col("favourite").isNotNull() & ~F.col("favourite").isin(LABELS))
-    return pref.join(
-        counts.select("customer_id", F.col("name").alias("favourite"), F.col("rentals").alias("favourite_rentals")),
-        ["customer_id", "favourite"],
+    """Customers whose favourite is not exactly one of the sixteen report labels, with its count.
+
+    The favourite and its count come out of one aggregation (the winning
+    ``(-count, name)`` struct), so the counts are not joined back.
+    """
+    best = label_counts(inputs).groupBy("customer_id").agg(favourite_struct().alias("best"))
+    pref = best.select(
+        "customer_id", F.col("best.label").alias("favourite"), (-F.col("best.neg")).alias("favourite_rentals")
     )
+    return pref.where(F.col("favourite").isNotNull() & ~F.col("favourite").isin(LABELS))
 
 
 def unknown_status_customers(report: DataFrame) -> DataFrame:

@@ -34,13 +34,22 @@ def label_counts(inputs: Inputs, keys: Sequence[str] = ()) -> DataFrame:
     return keep_known_customers(counts, inputs)
 
 
-def favourite_expr(name: str = "name", count: str = "rentals") -> Column:
-    """Aggregate: most frequent non-NULL ``name`` weighted by ``count``; ties to the smallest name."""
+def favourite_struct(name: str = "name", count: str = "rentals") -> Column:
+    """Aggregate: ``struct(neg, label)`` of the favourite, ``neg`` being minus its count.
+
+    The most frequent non-NULL ``name`` weighted by ``count``, ties to the
+    smallest name; NULL when no row has a non-NULL name and a positive count.
+    """
     ranked = F.when(
         F.col(name).isNotNull() & (F.col(count) > 0),
         F.struct((-F.col(count)).alias("neg"), F.col(name).alias("label")),
     )
-    return F.min(ranked).getField("label")
+    return F.min(ranked)
+
+
+def favourite_expr(name: str = "name", count: str = "rentals") -> Column:
+    """Aggregate: most frequent non-NULL ``name`` weighted by ``count``; ties to the smallest name."""
+    return favourite_struct(name, count).getField("label")
 
 
 def favourites(counts: DataFrame, keys: Sequence[str] = ("customer_id",), out: str = "mode") -> DataFrame:
