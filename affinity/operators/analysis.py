@@ -258,14 +258,17 @@ def rentals_per_customer_histogram(report: DataFrame) -> DataFrame:
 def house_account_share(report: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` heaviest customers with their share of all labelled rentals.
 
-    The top rows come from a distributed take-ordered (each partition keeps
-    its best ``k``), and the grand total from a one-row aggregate; both are
+    The per-customer totals are computed once and kept by a reliable
+    checkpoint (``spark.checkpoint.dir``), one row per customer; the top rows
+    come from a distributed take-ordered over them (each partition keeps its
+    best ``k``), and the grand total from a one-row aggregate; both are
     combined in a final window over at most ``k + 1`` rows.
     """
-    top = report.select("customer_id", "total_rentals").orderBy(
+    totals = report.select("customer_id", "total_rentals").checkpoint()
+    top = totals.orderBy(
         F.col("total_rentals").desc(), F.col("customer_id").asc()
     ).limit(k).withColumn("_grand", F.lit(None).cast("bigint"))
-    grand = report.agg(F.sum("total_rentals").cast("bigint").alias("_grand")).select(
+    grand = totals.agg(F.sum("total_rentals").cast("bigint").alias("_grand")).select(
         F.lit(None).cast("bigint").alias("customer_id"), F.lit(None).cast("int").alias("total_rentals"), "_grand"
     )
     everything = Window.partitionBy(F.lit(0))
