@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.labelling import keep_known_customers, labelled_facts
+from affinity.operators.labelling import copy_labels
 from affinity.sources.inputs import Inputs
 
 RENTAL_COLUMNS_ALL = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
@@ -149,15 +149,26 @@ def uncategorised_films(inputs: Inputs) -> DataFrame:
 
 
 def customers_without_report(inputs: Inputs) -> DataFrame:
-    """Patrons with no labelled rental, with why and how many rental rows they have."""
-    labelled = keep_known_customers(labelled_facts(inputs).select("customer_id").distinct(), inputs)
-    missing = inputs.patron.select("customer_id").join(labelled, "customer_id", "left_anti")
-    per_customer = inputs.rental.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = missing.join(per_customer, "customer_id", "left").withColumn("rentals", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
+    """Patrons with no labelled rental, with why and how many rental rows they have.
+
+    One pass over the rentals: each row is flagged by whether its copy has a
+    label (the labelled copy ids are unique, so the join adds no rows), and
+    rows and flags are counted per customer with a map-side partial
+    aggregation.
+    """
+    copies = copy_labels(inputs).select("inventory_id").distinct().withColumn("_labelled", F.lit(1))
+    flagged = inputs.rental.select("customer_id", "inventory_id").join(copies, "inventory_id", "left")
+    per_customer = flagged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("_labelled").alias("labelled")
+    )
+    joined = inputs.patron.select("customer_id").join(per_customer, "customer_id", "left").where(
+        F.col("labelled").isNull()
+    )
+    rentals = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return joined.select(
         "customer_id",
-        F.when(F.col("rentals") == 0, "no rentals").otherwise("unlabelled rentals").alias("reason"),
-        "rentals",
+        F.when(rentals == 0, "no rentals").otherwise("unlabelled rentals").alias("reason"),
+        rentals.alias("rentals"),
     )
 
 
