@@ -425,12 +425,13 @@ def approx_film_heavy_hitters(inputs: Inputs, support: float = 0.002) -> DataFra
     """Films rented in at least about ``support`` of all joined rentals, with their counts.
 
     Counts are exact (map-side combined per film, one pass over the
-    rentals); films at or above ``0.75 * support`` of the total are reported,
-    which includes every film at ``support`` and excludes every film below
-    half of it.
+    rentals, kept by a reliable checkpoint so the total and the filter read
+    the same per-film rows); films at or above ``0.75 * support`` of the
+    total are reported, which includes every film at ``support`` and
+    excludes every film below half of it.
     """
     joined = inputs.rental.select("inventory_id").join(inputs.inventory.select("inventory_id", "film_id"), "inventory_id")
-    per_film = joined.groupBy("film_id").agg(F.count(F.lit(1)).alias("rentals_approx"))
+    per_film = joined.groupBy("film_id").agg(F.count(F.lit(1)).alias("rentals_approx")).checkpoint()
     total = per_film.agg(F.sum("rentals_approx")).scalar()
     return per_film.where(F.col("rentals_approx") >= total * (0.75 * support))
 
