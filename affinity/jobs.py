@@ -272,6 +272,16 @@ def stream_favourite_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_refresh.stream_favourite_change_feed(store, feed_of(folder), f"{store.root}/checkpoints/alerts")
 
 
+def favourite_change_alert_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed, hand each micro-batch's favourite changes off as delimited text, and read every export back."""
+    store = _stream_store(spark, folder, "stream-alert-export", built=False)
+    exports = f"{store.root}/exports/alerts"
+    stream_refresh.stream_favourite_change_feed(
+        store, feed_of(folder), f"{store.root}/checkpoints/alerts", export_root=exports
+    )
+    return export.read_alert_exports(spark, exports)
+
+
 def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "stream-totals"))
     return stream_totals.stream_category_totals(store, _inputs(spark, folder), feed_of(folder), f"{store.root}/checkpoints/totals")

@@ -130,6 +130,8 @@ SUMMARY_REPORT_SCHEMA = _struct(
     "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, "
     "preferred_category STRING, status STRING"
 )
+# One row per (insert batch, customer) whose favourite the batch changes.
+FAVOURITE_ALERT_SCHEMA = _struct("batch_id BIGINT, customer_id BIGINT, old_favourite STRING, new_favourite STRING")
 
 DERIVED_TABLES: list[str] = [
     "customer_rental_categories",

@@ -21,8 +21,9 @@ from affinity.operators.preference import label_counts
 from affinity.operators.reports import detailed_report_from_stored, summary_report
 from affinity.plans.append import APPENDED, write_appended
 from affinity.plans.build import SummaryLimitExceeded, build_labelled_and_preferred, inputs_from_store, write_summary
+from affinity.plans.export import export_alerts
 from affinity.plans.store import TableStore, Version
-from affinity.schemas import INPUT_SCHEMAS, SUMMARY_REPORT_SCHEMA
+from affinity.schemas import FAVOURITE_ALERT_SCHEMA, INPUT_SCHEMAS, SUMMARY_REPORT_SCHEMA
 from affinity.streaming.feed import read_feed, run_to_end
 
 
@@ -93,8 +94,15 @@ def stream_rental_refresh(
     )
 
 
-def change_feed_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str) -> None:
-    """Alerts for the insert batches of one micro-batch, then append them; skip if already published."""
+def change_feed_batch(
+    store: TableStore, batch: DataFrame, epoch: int, stream: str, export_root: str | None = None
+) -> None:
+    """Alerts for the insert batches of one micro-batch, then append them; skip if already published.
+
+    With ``export_root`` the micro-batch's alerts are also written there as
+    delimited text with a completion marker, before the store version that
+    records the micro-batch is published.
+    """
     version = store.latest()
     if last_epoch(version, stream) >= epoch:
         return
@@ -104,6 +112,8 @@ def change_feed_batch(store: TableStore, batch: DataFrame, epoch: int, stream: s
     appended = store.read_path(path)
     alerts = favourite_changes_per_batch(label_counts(inputs), batch_label_counts(inputs, appended))
     alerts_path = store.write("favourite_alerts", alerts)
+    if export_root is not None:
+        export_alerts(store.read_path(alerts_path), export_root, epoch)
     store.commit(
         append={"rental": path, APPENDED: path, "favourite_alerts": alerts_path},
         schemas={"favourite_alerts": store.schema_of(alerts_path)},
@@ -118,18 +128,23 @@ def stream_favourite_change_feed(
     max_files_per_trigger: int | None = None,
     stream: str = "favourite_alerts",
     on_batch: Callable[[int], None] | None = None,
+    export_root: str | None = None,
 ) -> DataFrame:
-    """Consume the feed, writing an alert per (batch, customer) whose favourite changes; return all alerts."""
+    """Consume the feed, writing an alert per (batch, customer) whose favourite changes; return all alerts.
+
+    With ``export_root`` each micro-batch's alerts are also handed off as
+    delimited text for the mailing system (see ``plans.export``).
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        change_feed_batch(store, batch, epoch, stream)
+        change_feed_batch(store, batch, epoch, stream, export_root)
         if on_batch is not None:
             on_batch(epoch)
 
     run_to_end(read_feed(store.spark, feed, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
     version = store.latest()
     if not store.has("favourite_alerts", version):
-        return store.spark.createDataFrame([], "batch_id bigint, customer_id bigint, old_favourite string, new_favourite string")
+        return store.spark.createDataFrame([], FAVOURITE_ALERT_SCHEMA)
     return store.read("favourite_alerts", version)
 
 

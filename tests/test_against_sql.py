@@ -65,6 +65,7 @@ CASES = {
     "favourite_changes_after_append": (jobs.favourite_changes_after_append, changes.FAVOURITE_CHANGES_AFTER_APPEND_SQL),
     "favourite_changes_per_batch": (jobs.favourite_changes_per_batch, changes.FAVOURITE_CHANGES_PER_BATCH_SQL),
     "stream_favourite_change_feed": (jobs.stream_favourite_change_feed, changes.FAVOURITE_CHANGES_PER_BATCH_SQL),
+    "favourite_change_alert_export": (jobs.favourite_change_alert_export, changes.FAVOURITE_CHANGES_PER_BATCH_SQL),
     "stale_report_diff": (jobs.stale_report_diff, changes.STALE_REPORT_DIFF_SQL),
     "refresh_on_append": (jobs.refresh_on_append, changes.PREFERRED_WITH_APPENDS_SQL),
     "stream_rental_refresh": (jobs.stream_rental_refresh, changes.PREFERRED_WITH_APPENDS_SQL),

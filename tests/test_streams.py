@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity.operators import changes, preference, reports
-from affinity.plans import build
+from affinity.plans import build, export
 from affinity.plans.store import TableStore
-from affinity.schemas import INPUT_SCHEMAS
+from affinity.schemas import FAVOURITE_ALERT_SCHEMA, INPUT_SCHEMAS
 from affinity.streaming import refresh, totals
 from tests.conftest import make_inputs, rows, write_inputs
 
@@ -132,6 +132,46 @@ def test_change_feed_stream_restart(spark, setting):
     assert rows(alerts) == brute_force_changes(spark, inputs)
 
 
+def test_alert_export_stream_restart(spark, setting):
+    inputs, folder, feed = setting
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"))
+    build.attach_inputs(store, folder)
+    checkpoint = tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp")
+    exports = tempfile.mkdtemp(prefix="run-exports-", dir="/tmp") + "/alerts"
+    seen = []
+
+    def stop_on_second(epoch):
+        seen.append(epoch)
+        if len(seen) == 2:
+            raise Stop()
+
+    with pytest.raises(Exception):
+        refresh.stream_favourite_change_feed(
+            store, feed, checkpoint, max_files_per_trigger=1, on_batch=stop_on_second, export_root=exports
+        )
+    alerts = refresh.stream_favourite_change_feed(store, feed, checkpoint, max_files_per_trigger=1, export_root=exports)
+    exported = export.read_alert_exports(spark, exports)
+    assert rows(exported) == rows(alerts) == brute_force_changes(spark, inputs)
+    # One complete export per micro-batch (one feed file each), the replayed one included once.
+    assert len(export.completed_alert_exports(spark, exports)) == len({r[0] for r in FEED})
+
+
+def test_replayed_alert_export_is_read_once(spark):
+    root = tempfile.mkdtemp(prefix="run-exports-", dir="/tmp") + "/alerts"
+    # Made-up alerts, including a NULL old favourite and an empty-string name.
+    alerts = spark.createDataFrame(
+        [(1, 10, None, "Drama"), (1, 11, "", " Comedy "), (2, 10, "Drama", "Action")], FAVOURITE_ALERT_SCHEMA
+    )
+    first = export.export_alerts(alerts, root, 0)
+    replay = export.export_alerts(alerts, root, 0)
+    assert first != replay
+    export.export_alerts(alerts.where("batch_id = 2"), root, 1)
+    assert export.completed_alert_exports(spark, root) == [first, f"{root}/alerts-000000001-attempt-001"]
+    got = rows(export.read_alert_exports(spark, root))
+    assert got == rows(alerts.unionByName(alerts.where("batch_id = 2")))
+    assert rows(export.read_alert_exports(spark, root + "-none")) == []
+
+
 def test_category_totals_and_dedupe_streams(spark, setting):
     inputs, _, feed = setting
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"))
