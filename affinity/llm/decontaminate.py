@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm.texts import batches_of, documents_of, read_table, window_hashes, word_runs
+from affinity.llm.texts import WordHashes, batches_of, documents_of, read_table, window_hashes
 
 WINDOW_WORDS = 8
 LEAST_COVERED = 0.5
@@ -37,50 +37,45 @@ _NUMBER = re.compile(r"[+-]?[$€£]?[0-9][0-9.,:/]*%?")
 _EDGES = " .,;:!?\"'()[]{}«»„“”‘’"
 
 
-def template_word(word: str, opens_sentence: bool, after_number: bool) -> tuple[str, bool]:
-    """The template of a word, and whether it is a placeholder whose value can vary.
+# What a word can be, in the low bits of its hash.
+_IS_NUMBER, _IS_UNIT, _IS_NAME, _ENDS_SENTENCE = (np.uint64(1 << bit) for bit in range(4))
+_KINDS = np.uint64(15)
+
+
+class _Words(WordHashes):
+    """Hashes of words without case and punctuation, with what the word can be in the low four bits."""
+
+    def __missing__(self, word: bytes) -> int:
+        if word.isalpha() and word.islower():
+            bare, kinds = word, 2 * (word.decode() in UNITS)
+        else:
+            text = word.decode(errors="replace")
+            shown = text.strip(_EDGES)
+            kinds = 1 * bool(_NUMBER.fullmatch(shown)) + 2 * (shown.lower() in UNITS)
+            kinds += 4 * (shown[:1].isupper() and shown[1:].islower()) + 8 * text.rstrip("\"')»”’").endswith((".", "!", "?", ":"))
+            bare = shown.lower().encode()
+        if len(self) >= REMEMBERED_TEMPLATES:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(bare) & ~15 | kinds
+        return value
+
+
+def templates(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Template and placeholder value of each word; the value is 0 for words that stand for themselves.
 
     A unit is one only after a number.  A name is a capitalised word that does
     not open a sentence, where any word has a capital.
     """
-    bare = word.strip(_EDGES)
-    if _NUMBER.fullmatch(bare):
-        return "<number>", True
-    if after_number and bare.lower() in UNITS:
-        return "<unit>", True
-    if not opens_sentence and bare[:1].isupper() and bare[1:].islower():
-        return "<name>", True
-    return bare.lower(), False
-
-
-class _Templates(dict):
-    """Template hash and value hash (0: no placeholder) of (word, opens_sentence, after_number)."""
-
-    def __missing__(self, key: tuple[bytes, bool, bool]) -> tuple[int, int, bool, bool]:
-        word = key[0].decode(errors="replace")
-        template, varies = template_word(word, key[1], key[2])
-        value = xxhash.xxh64_intdigest(word.strip(_EDGES).lower()) | 1 if varies else 0
-        if len(self) >= REMEMBERED_TEMPLATES:
-            self.clear()
-        self[key] = made = (xxhash.xxh64_intdigest(template), value, word.rstrip("\"')»”’")[-1:] in ".!?:", template == "<number>")
-        return made
-
-    def of_text(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        hashes: list[np.ndarray] = []
-        values: list[np.ndarray] = []
-        opens, number = True, False
-        for words in word_runs(text):
-            rows = []
-            for word in words:
-                row = self[word, opens, number]
-                rows.append(row)
-                _, _, opens, number = row
-            made = np.array([row[:2] for row in rows], np.uint64).reshape(-1, 2)
-            hashes.append(made[:, 0])
-            values.append(made[:, 1])
-        if not hashes:
-            return np.empty(0, np.uint64), np.empty(0, np.uint64)
-        return np.concatenate(hashes), np.concatenate(values)
+    is_a = lambda kind: (words & kind) != 0
+    after = lambda flags, first: np.concatenate([[first], flags[:-1]])
+    if not len(words):
+        return words, words
+    number = is_a(_IS_NUMBER)
+    unit = is_a(_IS_UNIT) & after(number, False)
+    name = is_a(_IS_NAME) & ~after(is_a(_ENDS_SENTENCE), True)
+    slot = np.select([number, unit, name], [1, 2, 3], 0).astype(np.uint64)
+    plain = words & ~_KINDS
+    return np.where(slot > 0, slot, plain), np.where(slot > 0, plain | np.uint64(1), np.uint64(0))
 
 
 @dataclass
@@ -94,8 +89,8 @@ class Questions:
     """Template windows of a block of benchmark items, looked up by hash."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self._templates = _Templates()
-        self._items = [_Item(item_id, *self._templates.of_text(text.encode())) for item_id, text in items]
+        self._words = _Words()
+        self._items = [_Item(item_id, *templates(self._words.of_text(text.encode()))) for item_id, text in items]
         self._places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for k, item in enumerate(self._items):
             length = min(WINDOW_WORDS, len(item.hashes))
@@ -109,12 +104,13 @@ class Questions:
 
     def found_in(self, text: bytes) -> list[tuple[int, int, int, float]]:
         """``(item_id, first word, words covered, share of the item covered)`` for each question in a text."""
-        hashes, values = self._templates.of_text(text)
+        hashes, values = templates(self._words.of_text(text))
         starts: set[tuple[int, int]] = set()
         for length, places in self._places.items():
             windows = window_hashes(hashes, length)
             likely = np.flatnonzero(self._marks[length][windows >> np.uint64(44)])
-            likely = likely[np.isin(windows[likely], self._known[length])]
+            known, held = self._known[length], windows[likely]
+            likely = likely[known[np.searchsorted(known, held).clip(max=len(known) - 1)] == held]
             starts.update((k, at - inside) for at in likely.tolist() for k, inside in places[int(windows[at])])
         best: dict[int, tuple[int, int, int, float]] = {}
         for k, start in sorted(starts):
