@@ -150,7 +150,7 @@ def _contexts(lengths: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _band(contexts: np.ndarray) -> np.ndarray:
     """Contexts seen 0, 1, 2-3, 4-7, ... times share their weights."""
-    return np.frexp(np.maximum(contexts, 0).astype(float))[1]
+    return np.frexp(np.maximum(contexts, 0).astype(float))[1].astype(np.int64)
 
 
 def _left_out(counted: DataFrame, total: int) -> DataFrame:

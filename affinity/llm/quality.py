@@ -176,9 +176,9 @@ def quality_report(docs: DataFrame) -> DataFrame:
     ``rejected_by`` names the first rule of the cascade that does.
     """
     order = ordered_by_yield(docs, BASE_RULES + MORE_RULES)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    held = texts.withColumn("words", split_words(F.col("text")))
-    measured = held.select("doc_id", *(_measure(name, F.col("text"), F.col("words")).alias(name) for name in MEASURES))
+    text = F.coalesce(docs["text"], F.lit(""))
+    measures = lambda words: F.struct(*(_measure(name, text, words).alias(name) for name in MEASURES))
+    measured = docs.select("doc_id", _let(split_words(text), measures).alias("measured")).select("doc_id", "measured.*")
     base = [rule.condition(F.col) for rule in BASE_RULES]
     return measured.select(
         "*", (base[0] | base[1]).alias("base_failed"), first_rejection(order, F.col).alias("rejected_by")
