@@ -106,6 +106,13 @@ def refresh_summary_on_detail(spark: SparkSession, folder: str) -> DataFrame:
     return build.refresh_summary_on_detail(store).rows
 
 
+def summary_quarantine_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored mailing list, without the customers whose values are too long for it."""
+    store = open_store(spark, folder, "quarantine-refresh")
+    build.full_build(store)
+    return build.summary_quarantine_refresh(store)
+
+
 # -- checks ---------------------------------------------------------------------------------
 
 
@@ -181,7 +188,7 @@ def report_snapshot_versions(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder, "snapshots")
     build.full_build(store)
     append_plans.refresh_on_append(store, store.read("rental_appends"))
-    build.refresh_reports(store)
+    build.summary_quarantine_refresh(store)
     return snapshot_listing(store)
 
 
@@ -426,7 +433,7 @@ def approx_total_rentals_quantiles(spark, folder):
 
 
 def sampled_detailed_report(spark, folder, fraction: float = 0.01, seed: int | None = None):
-    return analysis.sampled_detailed_report(reports.detailed_report(_inputs(spark, folder)), fraction, seed)
+    return analysis.sampled_detailed_report(_inputs(spark, folder), fraction, seed)
 
 
 def house_account_share(spark, folder):

@@ -9,7 +9,7 @@ more than once.
 from __future__ import annotations
 
 import datetime as dt
-import functools
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -38,7 +38,7 @@ def customer_category_matrix(inputs: Inputs) -> DataFrame:
 
 def category_rental_totals(inputs: Inputs) -> DataFrame:
     """Per exact label (NULL its own group): labelled rentals and distinct renting customers."""
-    return label_counts(inputs).groupBy("name").agg(
+    return keep_known_customers(labelled_facts(inputs), inputs).groupBy("name").agg(
         F.sum("rentals").alias("rentals"), F.count("customer_id").alias("customers")
     )
 
@@ -92,7 +92,7 @@ def new_release_mailing(inputs: Inputs, summary: DataFrame, release_year: int |
     )
     return customers.join(films, "preferred_category").select(
         "customer_id", "film_id", "title", "preferred_category"
-    ).dropDuplicates(["customer_id", "film_id"])
+    )
 
 
 def favourite_by_store(inputs: Inputs) -> DataFrame:
@@ -162,10 +162,10 @@ def unknown_status_customers(report: DataFrame) -> DataFrame:
 def shared_email_patrons(patron: DataFrame) -> DataFrame:
     """Normalised emails shared by two or more patrons, with the patrons' ids in ascending order."""
     emails = patron.where(F.col("email").isNotNull()).select("customer_id", normalise_email(F.col("email")).alias("email"))
-    grouped = emails.groupBy("email").agg(
-        F.count(F.lit(1)).alias("patrons"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids")
+    shared = emails.groupBy("email").agg(F.count(F.lit(1)).alias("patrons")).where(F.col("patrons") >= 2)
+    return emails.join(shared, "email").groupBy("email", "patrons").agg(
+        F.sort_array(F.collect_list("customer_id")).alias("customer_ids")
     )
-    return grouped.where(F.col("patrons") >= 2)
 
 
 def _label_fold_map():
@@ -235,8 +235,9 @@ def monthly_category_rentals(inputs: Inputs) -> DataFrame:
 
 def film_popularity_by_category(inputs: Inputs, k: int = 10) -> DataFrame:
     """The ``k`` most rented films per non-NULL label, by rentals then film id."""
-    facts = keep_known_customers(labelled_facts(inputs), inputs).where(F.col("name").isNotNull())
-    per_film = facts.groupBy("name", "film_id").agg(F.count(F.lit(1)).alias("rentals"))
+    facts = labelled_facts(inputs).where(F.col("name").isNotNull())
+    per_customer = facts.groupBy("customer_id", "name", "film_id").agg(F.count(F.lit(1)).alias("n"))
+    per_film = keep_known_customers(per_customer, inputs).groupBy("name", "film_id").agg(F.sum("n").alias("rentals"))
     top = top_k_per_group(
         per_film, ["name"], [F.col("rentals").desc(), F.col("film_id").asc()], k, salt_of=F.col("film_id")
     )
@@ -278,90 +279,21 @@ def house_account_share(report: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "customer_id", "total_rentals", (F.col("total_rentals") / F.col("_grand")).alias("share"))
 
 
-# Label columns summed in one aggregation pass of the co-occurrence matrix.
-PAIR_BLOCK = 256
-# Up to this many distinct labels the co-occurrence matrix is built from
-# per-customer label bitmasks (64 words at most); above it, pairs are formed
-# from each customer's label set instead.
-DENSE_PAIR_LABELS = 4096
-
-
 def category_pair_affinity(inputs: Inputs) -> DataFrame:
     """Per unordered pair of exact labels, customers renting both, and customers renting each.
 
-    The counts are the co-occurrence matrix X'X of the customer x label
-    indicator matrix X.  Labels are numbered in binary order; each customer's
-    labels become a bitmask of 64-bit words, and every (customer, label a)
-    row adds the mask's bits to label a's row of the matrix.  The sums are
-    partial-aggregated map-side, so a task ships at most one matrix row per
-    label, whatever the number of customers, and no per-customer pairs are
-    materialised.  The diagonal holds the customers per label.
+    A customer's labels are distinct, so the category table bounds them and the
+    pairs they form; pairs are counted map-side before the shuffle.
     """
     held = label_counts(inputs).where(F.col("name").isNotNull()).select("customer_id", "name")
-    # Every held label is a category name, so the category table bounds the dictionary.
-    names = inputs.category.where(F.col("name").isNotNull()).select("name").distinct()
-    k = names.count()
-    if k > DENSE_PAIR_LABELS:
-        return _pair_affinity_from_sets(held)
-    if k == 0:
-        return held.sparkSession.createDataFrame([], PAIR_AFFINITY_SCHEMA)
-    # At most DENSE_PAIR_LABELS rows (checked above), so one ranking task and a broadcast are bounded.
-    index = names.withColumn("idx", F.dense_rank().over(Window.orderBy("name")) - 1)
-    words = (k + 63) // 64
-    idx = F.col("idx")
-    bit = F.expr("shiftleft(1L, idx & 63)")
-    masks = held.join(F.broadcast(index), "name").groupBy("customer_id").agg(
-        F.collect_list(idx).alias("held"),
-        *[F.bit_or(F.when(F.shiftright(idx, 6) == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}")
-          for w in range(words)],
-    )
-    rows = masks.select(F.explode("held").alias("idx_a"), *[f"w{w}" for w in range(words)])
-    blocks = []
-    for start in range(0, k, PAIR_BLOCK):
-        columns = range(start, min(k, start + PAIR_BLOCK))
-        sums = rows.groupBy("idx_a").agg(
-            *[F.sum(F.shiftright(F.col(f"w{j >> 6}"), j & 63).bitwiseAND(1)).alias(f"c{j}") for j in columns]
-        )
-        cells = F.array(*[F.struct(F.lit(j).alias("idx_b"), F.col(f"c{j}").alias("customers")) for j in columns])
-        blocks.append(sums.select("idx_a", F.inline(cells)))
-    matrix = functools.reduce(DataFrame.unionByName, blocks)
-    # The diagonal cell of a label's row and column is its customer count; the
-    # matrix has at most k * k cells, so these windows are small.
-    diagonal = F.max(F.when(F.col("idx_a") == F.col("idx_b"), F.col("customers")))
-    cells = matrix.withColumn("customers_a", diagonal.over(Window.partitionBy("idx_a"))).withColumn(
-        "customers_b", diagonal.over(Window.partitionBy("idx_b"))
-    )
-    pairs = cells.where((F.col("idx_a") < F.col("idx_b")) & (F.col("customers") > 0))
-    name_a = F.broadcast(index.select(F.col("idx").alias("idx_a"), F.col("name").alias("name_a")))
-    name_b = F.broadcast(index.select(F.col("idx").alias("idx_b"), F.col("name").alias("name_b")))
-    return pairs.join(name_a, "idx_a").join(name_b, "idx_b").select(
-        "name_a", "name_b", "customers", "customers_a", "customers_b"
-    )
-
-
-PAIR_AFFINITY_SCHEMA = "name_a string, name_b string, customers bigint, customers_a bigint, customers_b bigint"
-
-
-def _pair_affinity_from_sets(held: DataFrame) -> DataFrame:
-    """Pair counts formed from each customer's label set (for label counts above the dense limit).
-
-    A customer's set holds distinct labels only, so it is bounded by the
-    category table; the pairs are combined by a map-side partial aggregation.
-    """
-    sets = held.groupBy("customer_id").agg(F.sort_array(F.collect_set("name")).alias("labels"))
-    pairs = F.flatten(F.transform(
-        F.col("labels"),
-        lambda a, i: F.transform(F.slice(F.col("labels"), i + 2, F.size(F.col("labels"))), lambda b: F.struct(a.alias("name_a"), b.alias("name_b"))),
-    ))
-    pair_counts = sets.select(F.explode(pairs).alias("p")).groupBy("p.name_a", "p.name_b").agg(
-        F.count(F.lit(1)).alias("customers")
-    )
+    labels = held.groupBy("customer_id").agg(F.sort_array(F.collect_list("name")).alias("labels"))
+    first = labels.select(F.posexplode("labels").alias("at", "name_a"), "labels")
+    pairs = first.select("name_a", F.explode(F.slice("labels", F.col("at") + 2, F.size("labels"))).alias("name_b"))
+    counted = pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("customers"))
     per_label = held.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     a = per_label.select(F.col("name").alias("name_a"), F.col("n").alias("customers_a"))
     b = per_label.select(F.col("name").alias("name_b"), F.col("n").alias("customers_b"))
-    return pair_counts.join(a, "name_a").join(b, "name_b").select(
-        "name_a", "name_b", "customers", "customers_a", "customers_b"
-    )
+    return counted.join(a, "name_a").join(b, "name_b").select("name_a", "name_b", "customers", "customers_a", "customers_b")
 
 
 def yearly_favourite_snapshots(inputs: Inputs) -> DataFrame:
@@ -397,7 +329,7 @@ def yearly_favourite_snapshots(inputs: Inputs) -> DataFrame:
 
 def approx_customers_per_category(inputs: Inputs, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per exact label (HyperLogLog++, relative error ``rsd``)."""
-    return label_counts(inputs).groupBy("name").agg(
+    return keep_known_customers(labelled_facts(inputs), inputs).groupBy("name").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers_approx")
     )
 
@@ -414,9 +346,15 @@ def approx_total_rentals_quantiles(report: DataFrame, probabilities: Sequence[fl
     )
 
 
-def sampled_detailed_report(report: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """Each report customer kept independently with probability ``fraction`` (Bernoulli sample)."""
-    return report.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+def sampled_detailed_report(inputs: Inputs, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    """Each report customer kept independently with probability ``fraction``.
+
+    Customers are drawn by a seeded hash of their id, so the rentals of all
+    others are dropped before the joins.
+    """
+    seed = random.getrandbits(31) if seed is None else seed
+    drawn = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1_000_000)) < fraction * 1_000_000
+    return detailed_report(inputs.with_rental(inputs.rental.where(drawn))).select(
         "customer_id", "total_rentals", "preferred_film_category"
     )
 

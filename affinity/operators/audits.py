@@ -20,7 +20,8 @@ RENTAL_COLUMNS_ALL = ["rental_id", "rental_date", "inventory_id", "customer_id",
 
 
 def _flag(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.select(key).distinct().withColumn(flag, F.lit(True))
+    """``key``, which is unique in ``df``, with a flag; without a grouping, adaptive execution can split skewed joins."""
+    return df.select(key).withColumn(flag, F.lit(True))
 
 
 def film_label_status(inputs: Inputs) -> DataFrame:
@@ -151,15 +152,13 @@ def uncategorised_films(inputs: Inputs) -> DataFrame:
 def customers_without_report(inputs: Inputs) -> DataFrame:
     """Patrons with no labelled rental, with why and how many rental rows they have.
 
-    One pass over the rentals: each row is flagged by whether its copy has a
-    label (the labelled copy ids are unique, so the join adds no rows), and
-    rows and flags are counted per customer with a map-side partial
-    aggregation.
+    The rentals are counted per customer and copy before they meet the labelled
+    copies, so a customer with very many rentals costs one row for each copy.
     """
     copies = copy_labels(inputs).select("inventory_id").distinct().withColumn("_labelled", F.lit(1))
-    flagged = inputs.rental.select("customer_id", "inventory_id").join(copies, "inventory_id", "left")
-    per_customer = flagged.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("_labelled").alias("labelled")
+    per_copy = inputs.rental.groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = per_copy.join(copies, "inventory_id", "left").groupBy("customer_id").agg(
+        F.sum("n").alias("n"), F.max("_labelled").alias("labelled")
     )
     joined = inputs.patron.select("customer_id").join(per_customer, "customer_id", "left").where(
         F.col("labelled").isNull()

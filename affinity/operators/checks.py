@@ -76,18 +76,10 @@ def _report_cte() -> str:
     return "with report as (" + DETAILED_REPORT_SQL + ")\n"
 
 
-# SQL stating the four reconciliation checks.
-VERIFY_TOTAL_RENTALS_SQL = _report_cte() + """select count(r.rental_id) as actual_total_rentals, count(d.total_rentals) as d_report_total_rentals
-from rental r join report d on r.customer_id = d.customer_id"""
-
+# SQL stating the checks that compare sums.
 VERIFY_TOTAL_RENTALS_STRICT_SQL = _report_cte() + """select (select count(*) from rental) as actual_total_rentals,
        cast(coalesce((select sum(total_rentals) from report), 0) as bigint) as report_total_rentals"""
 
-VERIFY_CUSTOMER_RENTALS_SQL = _report_cte() + """select r.customer_id as db_cid, count(*) as actual_total_rentals, d.customer_id as report_cid,
-       d.total_rentals as report_total_rentals
-from rental r join report d on r.customer_id = d.customer_id
-where r.customer_id = 1 group by r.customer_id, d.customer_id, d.total_rentals"""
-
 VERIFY_CATEGORY_SUMS_SQL = _report_cte() + "select customer_id, cast(" + " + ".join(
     f'coalesce("{c}", 0)' for c in LABEL_COLUMNS
 ) + " as integer) as total_rentals_check, total_rentals from report"

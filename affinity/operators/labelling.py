@@ -78,9 +78,12 @@ def customer_rental_categories(inputs: Inputs, extra: tuple[str, ...] = ()) -> D
 
 
 def rental_inventory_lookup(inputs: Inputs) -> DataFrame:
-    """Labelled rentals plus the rented copy's ``inventory_id``, sorted by category name (NULLs last)."""
+    """Labelled rentals plus the rented copy's ``inventory_id``, sorted by category name (NULLs last).
+
+    Customer and copy break ties, so a common name is sorted by many tasks.
+    """
     return customer_rental_categories(inputs, extra=("inventory_id",)).orderBy(
-        F.col("name").asc_nulls_last()
+        F.col("name").asc_nulls_last(), "customer_id", "inventory_id"
     )
 
 

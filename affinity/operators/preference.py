@@ -64,7 +64,7 @@ def preferred_category(inputs: Inputs) -> DataFrame:
 
 def preferred_from_labelled(labelled: DataFrame) -> DataFrame:
     """Favourite per customer from stored labelled rentals (``customer_rental_categories``)."""
-    return labelled.groupBy("customer_id").agg(F.mode("name", deterministic=True).alias("mode"))
+    return favourites(labelled.groupBy("customer_id", "name").agg(F.count(F.lit(1)).alias("rentals")))
 
 
 def ranked_labels(counts: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:

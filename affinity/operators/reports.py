@@ -62,16 +62,13 @@ def detailed_report_from_stored(labelled: DataFrame, preferred: DataFrame) -> Da
 
     Counts each exact label per customer and attaches the stored ``mode`` as
     the favourite; customers missing from either stored table are left out.
-    The contact columns come from one patron row per customer (patron ids
-    are unique), so the rows are grouped by ``customer_id`` alone and the
-    contact values carried with ``any_value``: the aggregation key is one
-    64-bit id, not three strings.
+    The rows are counted by customer and label first, then spread into columns.
     """
-    name = F.col("name")
-    aggs = [F.any_value(c).alias(c) for c in CONTACT_COLUMNS if c != "customer_id"]
-    aggs += [F.count_if(name == label).alias(column) for label, column in REPORT_LABELS]
-    aggs.append(F.count(name).alias("total_rentals"))
-    grouped = labelled.groupBy("customer_id").agg(*aggs)
+    name, rentals = F.col("name"), F.col("rentals")
+    counts = labelled.groupBy(*CONTACT_COLUMNS, "name").agg(F.count(F.lit(1)).alias("rentals"))
+    aggs = [F.sum(F.when(name == label, rentals).otherwise(0)).alias(column) for label, column in REPORT_LABELS]
+    aggs.append(F.sum(F.when(name.isNotNull(), rentals).otherwise(0)).alias("total_rentals"))
+    grouped = counts.groupBy(*CONTACT_COLUMNS).agg(*aggs)
     fav = preferred.select("customer_id", F.col("mode").alias("preferred_film_category"))
     joined = grouped.join(fav, "customer_id").withColumnRenamed("active", "status")
     return _narrow_counts(joined).select(*DETAILED_COLUMNS)

@@ -6,9 +6,7 @@ task, which breaks when one key (a house account) holds a third of all rows.
 ranges, taken from approximate quantiles of the positions: it sums within
 each (key, range) sub-window, adds the totals of all earlier ranges of the
 same key (a window over at most ``buckets`` rows per key), and so never
-sorts more than one range of one key in a task.  The split is size-checked:
-when the positions are few enough that no key group can be large, a plain
-window is used.
+sorts more than one range of one key in a task.
 """
 
 from __future__ import annotations
@@ -19,23 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# A key group with at most this many positions is summed in one window task.
-SPLIT_ABOVE = 100_000
-
-
-def range_bounds(df: DataFrame, position: str, buckets: int, split_above: int = SPLIT_ABOVE) -> list:
-    """Up to ``buckets - 1`` increasing cut points of ``position`` (approximate quantiles).
-
-    Empty when ``df`` holds at most ``split_above`` rows: then no key group
-    can be larger than that, and one task per group is fine.
-    """
+def range_bounds(df: DataFrame, position: str, buckets: int) -> list:
+    """Up to ``buckets - 1`` increasing cut points of ``position`` (approximate quantiles)."""
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(position, probs, 10000).alias("q")).first()
-    if row["n"] <= split_above:
-        return []
-    return sorted(set(c for c in (row["q"] or []) if c is not None))
+    found = df.agg(F.percentile_approx(position, probs, 10000)).first()[0]
+    return sorted({cut for cut in found or [] if cut is not None})
 
 
 def running_sum(
@@ -46,7 +34,6 @@ def running_sum(
     out: str,
     buckets: int = 64,
     positions: DataFrame | None = None,
-    split_above: int = SPLIT_ABOVE,
 ) -> DataFrame:
     """``df`` with ``out`` = sum of ``value`` over rows of the same ``keys`` at or before ``position``.
 
@@ -54,10 +41,7 @@ def running_sum(
     given, is a smaller table of the distinct positions to take the range
     cut points from.
     """
-    cuts = range_bounds(positions if positions is not None else df, position, buckets, split_above)
-    if not cuts:
-        whole = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.sum(value).over(whole))
+    cuts = range_bounds(positions if positions is not None else df, position, buckets)
     bucket = F.lit(0)
     for cut in cuts:
         bucket = bucket + F.when(F.col(position) > F.lit(cut), 1).otherwise(0)

@@ -8,10 +8,9 @@ grow with ``batch_id`` across partitions and within each partition, they are
 unique, and all are larger than every earlier id.  The largest id is kept in
 the store's manifest, so no job rescans the rental table to find it.
 
-Appended rows keep their ``batch_id`` in the stored data folder (the rental
-table reads only its seven declared columns), so a rerun after a stop can
-skip the batches that were already published: each call appends all of its
-batches in one published version — whole or not at all.
+A feed may deliver a batch again, and every delivery counts.  A job that is
+run again after a stop passes the same ``load_id``: the id is published in the
+same version as its rows, and a load whose id is known adds nothing.
 """
 
 from __future__ import annotations
@@ -41,20 +40,14 @@ def assign_rental_ids(appends: DataFrame, max_before: int) -> DataFrame:
     return with_ids.select(*RENTAL_COLUMNS, "batch_id")
 
 
-def _applied_batches(store: TableStore, version: Version) -> DataFrame | None:
-    paths = version.tables.get(APPENDED, [])
-    if not paths:
-        return None
-    return store.spark.read.schema(APPENDED_SCHEMA).parquet(*paths).select("batch_id").distinct()
+def is_loaded(version: Version, load_id: str | None) -> bool:
+    """Whether ``version`` already has the rows of this load."""
+    return load_id is not None and load_id in version.meta.get("loads", [])
 
 
-def pending_batches(store: TableStore, appends: DataFrame, version: Version | None = None) -> DataFrame:
-    """Rows of ``appends`` whose batch has not been appended to the store yet."""
-    version = version or store.latest()
-    applied = _applied_batches(store, version)
-    if applied is None:
-        return appends
-    return appends.join(applied, "batch_id", "left_anti")
+def _load_meta(version: Version, top: int, load_id: str | None, meta: dict | None) -> dict:
+    loads = version.meta.get("loads", [])
+    return {"max_rental_id": top, "loads": loads if load_id is None else [*loads, load_id], **(meta or {})}
 
 
 def largest_rental_id(store: TableStore, version: Version) -> int:
@@ -73,31 +66,30 @@ def write_appended(store: TableStore, appends: DataFrame, version: Version) -> t
     return path, max(max_before, int(top) if top is not None else max_before)
 
 
-def append_rentals(store: TableStore, appends: DataFrame, meta: dict | None = None) -> Version:
-    """Append every not yet appended batch of ``appends`` (repeated deliveries kept) and publish."""
+def append_rentals(store: TableStore, appends: DataFrame, meta: dict | None = None, load_id: str | None = None) -> Version:
+    """Append every row of ``appends`` and publish; a repeated ``load_id`` changes nothing."""
     version = store.latest()
-    path, top = write_appended(store, pending_batches(store, appends, version), version)
-    extra = {"max_rental_id": top}
-    extra.update(meta or {})
-    return store.commit(append={"rental": path, APPENDED: path}, meta=extra)
+    if is_loaded(version, load_id):
+        return version
+    path, top = write_appended(store, appends, version)
+    return store.commit(append={"rental": path, APPENDED: path}, meta=_load_meta(version, top, load_id, meta))
 
 
-def refresh_on_append(store: TableStore, appends: DataFrame, meta: dict | None = None) -> Version:
+def refresh_on_append(store: TableStore, appends: DataFrame, meta: dict | None = None, load_id: str | None = None) -> Version:
     """Append the batches, then rebuild the labelled rentals and the favourites from all current inputs.
 
     The detailed and summary reports are not touched; they stay stale until
     the next report refresh.  An empty batch still rebuilds both tables, so
-    dimension changes are picked up.
+    dimension changes are picked up.  A repeated ``load_id`` changes nothing.
     """
     version = store.latest()
-    path, top = write_appended(store, pending_batches(store, appends, version), version)
+    if is_loaded(version, load_id):
+        return version
+    path, top = write_appended(store, appends, version)
     inputs = inputs_from_store(store, version)
     appended = store.spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(path)
     inputs = inputs.with_rental(inputs.rental.unionByName(appended))
     labelled_path, preferred_path = build_labelled_and_preferred(store, inputs)
-    extra = {"max_rental_id": top}
-    extra.update(meta or {})
-    spark = store.spark
     return store.commit(
         append={"rental": path, APPENDED: path},
         replace={"customer_rental_categories": labelled_path, "preferred_category": preferred_path},
@@ -105,7 +97,7 @@ def refresh_on_append(store: TableStore, appends: DataFrame, meta: dict | None =
             "customer_rental_categories": store.schema_of(labelled_path),
             "preferred_category": store.schema_of(preferred_path),
         },
-        meta=extra,
+        meta=_load_meta(version, top, load_id, meta),
     )
 
 
@@ -134,7 +126,7 @@ def append_literal_rental(
     return store.spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(appended)
 
 
-def incremental_preferred_refresh(store: TableStore, appends: DataFrame) -> Version:
+def incremental_preferred_refresh(store: TableStore, appends: DataFrame, load_id: str | None = None) -> Version:
     """Opt-in cheaper refresh: append the batch's labelled rows and recompute only its customers' favourites.
 
     Equals :func:`refresh_on_append` while the dimension tables and the old
@@ -142,7 +134,9 @@ def incremental_preferred_refresh(store: TableStore, appends: DataFrame) -> Vers
     """
     spark = store.spark
     version = store.latest()
-    path, top = write_appended(store, pending_batches(store, appends, version), version)
+    if is_loaded(version, load_id):
+        return version
+    path, top = write_appended(store, appends, version)
     inputs = inputs_from_store(store, version)
     appended = spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(path)
     new_labelled = customer_rental_categories(inputs.with_rental(appended))
@@ -156,7 +150,7 @@ def incremental_preferred_refresh(store: TableStore, appends: DataFrame) -> Vers
     return store.commit(
         append={"rental": path, APPENDED: path, "customer_rental_categories": labelled_part},
         replace={"preferred_category": preferred_path},
-        meta={"max_rental_id": top},
+        meta=_load_meta(version, top, load_id, None),
     )
 
 

@@ -167,6 +167,37 @@ def refresh_summary_on_detail(store: TableStore) -> WriteOutcome:
     return _publish_summary(store, version.tables["detailed_report"][0], replace_detailed=False)
 
 
+def write_kept_summary(store: TableStore, summary: DataFrame) -> dict[str, str]:
+    """Write the summary without customers that break its limits, and those customers' offending values apart.
+
+    Returns the written folders of ``summary_report`` and ``summary_quarantine``, to be published together.
+    """
+    from affinity.operators.analysis import validate_summary_limits
+
+    quarantine = store.write("summary_quarantine", validate_summary_limits(summary))
+    offending = store.read_path(quarantine).select("customer_id").distinct()
+    kept = summary.join(offending, "customer_id", "left_anti")
+    return {"summary_report": store.write("summary_report", _guarded_summary(kept)), "summary_quarantine": quarantine}
+
+
+def summary_quarantine_refresh(store: TableStore) -> DataFrame:
+    """Rebuild both reports from the stored tables and always publish them; return the stored summary.
+
+    Customers whose values are too long for the summary are left out of it and
+    listed in ``summary_quarantine``, which is replaced at each refresh.
+    """
+    version = store.latest()
+    detailed = detailed_report_from_stored(
+        store.read("customer_rental_categories", version), store.read("preferred_category", version)
+    )
+    detailed_path = store.write("detailed_report", detailed)
+    written = write_kept_summary(store, summary_report(store.read_path(detailed_path)))
+    version = store.commit(
+        replace={"detailed_report": detailed_path, **written}, schemas={"summary_report": SUMMARY_REPORT_SCHEMA}
+    )
+    return store.read("summary_report", version)
+
+
 def _publish_summary(store: TableStore, detailed_path: str, replace_detailed: bool) -> WriteOutcome:
     spark = store.spark
     rows = summary_report(store.read_path(detailed_path))

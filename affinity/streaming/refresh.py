@@ -15,18 +15,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from affinity.operators.changes import batch_label_counts, favourite_changes_per_batch
 from affinity.operators.preference import label_counts
 from affinity.operators.reports import detailed_report_from_stored, summary_report
 from affinity.plans.append import APPENDED, write_appended
-from affinity.plans.build import SummaryLimitExceeded, build_labelled_and_preferred, inputs_from_store, write_summary
+from affinity.plans.build import build_labelled_and_preferred, inputs_from_store, write_kept_summary
 from affinity.plans.export import export_alerts
 from affinity.plans.store import TableStore, Version
 from affinity.schemas import FAVOURITE_ALERT_SCHEMA, INPUT_SCHEMAS, SUMMARY_REPORT_SCHEMA
 from affinity.streaming.feed import read_feed, run_to_end
 
 
+ALERTS = "favourite_alerts"
+COUNTS_BEFORE = "label_counts_before_feed"
+BATCH_COUNTS = "label_counts_of_feed"
+
+
 def last_epoch(version: Version, stream: str) -> int:
     return int(version.meta.get("streams", {}).get(stream, -1))
 
@@ -59,12 +65,9 @@ def refresh_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str,
         detailed_path = store.write("detailed_report", detailed)
         replace["detailed_report"] = detailed_path
         schemas["detailed_report"] = store.schema_of(detailed_path)
-        try:
-            replace["summary_report"] = write_summary(store, summary_report(store.read_path(detailed_path)))
-            schemas["summary_report"] = SUMMARY_REPORT_SCHEMA
-            meta["summary_rejected"] = None
-        except SummaryLimitExceeded as exc:
-            meta["summary_rejected"] = str(exc)
+        written = write_kept_summary(store, summary_report(store.read_path(detailed_path)))
+        replace |= written
+        schemas |= {"summary_report": SUMMARY_REPORT_SCHEMA, "summary_quarantine": store.schema_of(written["summary_quarantine"])}
     store.commit(append={"rental": path, APPENDED: path}, replace=replace, schemas=schemas, meta=meta)
 
 
@@ -99,25 +102,59 @@ def change_feed_batch(
 ) -> None:
     """Alerts for the insert batches of one micro-batch, then append them; skip if already published.
 
-    With ``export_root`` the micro-batch's alerts are also written there as
+    Counts per customer and label are stored once for the rentals before the
+    feed, and per batch for the feed itself, so no micro-batch reads old rentals
+    again.  A batch may come late or be delivered again: from the earliest batch
+    of the micro-batch on, the alerts of the customers it reaches are replaced.
+    So the alerts do not depend on how the feed is cut into micro-batches.  The
+    feed is taken to be the store's only source of new rentals meanwhile.
+
+    With ``export_root`` new and changed alerts are also written there as
     delimited text with a completion marker, before the store version that
     records the micro-batch is published.
     """
     version = store.latest()
     if last_epoch(version, stream) >= epoch:
         return
-    spark = store.spark
     inputs = inputs_from_store(store, version)
     path, top = write_appended(store, batch, version)
-    appended = store.read_path(path)
-    alerts = favourite_changes_per_batch(label_counts(inputs), batch_label_counts(inputs, appended))
-    alerts_path = store.write("favourite_alerts", alerts)
+    replace, append = {}, {"rental": path, APPENDED: path}
+    if store.has(COUNTS_BEFORE, version):
+        before = store.read(COUNTS_BEFORE, version)
+    else:
+        replace[COUNTS_BEFORE] = store.write(COUNTS_BEFORE, label_counts(inputs))
+        before = store.read_path(replace[COUNTS_BEFORE])
+    append[BATCH_COUNTS] = store.write(BATCH_COUNTS, batch_label_counts(inputs, store.read_path(path)))
+    added = counts = store.read_path(append[BATCH_COUNTS])
+    if store.has(BATCH_COUNTS, version):
+        counts = store.read(BATCH_COUNTS, version).unionByName(added)
+    first, last = added.agg(F.min("batch_id"), F.max("batch_id")).first()
+    customers = added.select("customer_id").distinct()
+    of_reached = lambda table: table.join(customers, "customer_id", "left_semi")
+    earlier = of_reached(counts.where(F.col("batch_id") < F.lit(first))).select("customer_id", "name", "rentals")
+    so_far = of_reached(before).select("customer_id", "name", "rentals").unionByName(earlier)
+    so_far = so_far.groupBy("customer_id", "name").agg(F.sum("rentals").alias("rentals"))
+    alerts_path = store.write(
+        ALERTS, favourite_changes_per_batch(so_far, of_reached(counts.where(F.col("batch_id") >= F.lit(first))))
+    )
+    alerts = exported = store.read_path(alerts_path)
+    newest = version.meta.get("newest_batch")
+    if first is not None and newest is not None and first <= newest:
+        known = store.read(ALERTS, version)
+        exported = alerts.exceptAll(known)
+        replaced = F.col("batch_id") >= first
+        kept = known.where(~replaced).unionByName(known.where(replaced).join(customers, "customer_id", "left_anti"))
+        replace[ALERTS] = store.write(ALERTS, kept.select(*alerts.columns).unionByName(alerts))
+    else:
+        append[ALERTS] = alerts_path
     if export_root is not None:
-        export_alerts(store.read_path(alerts_path), export_root, epoch)
+        export_alerts(exported, export_root, epoch)
+    newest = max((batch_id for batch_id in (newest, last) if batch_id is not None), default=None)
     store.commit(
-        append={"rental": path, APPENDED: path, "favourite_alerts": alerts_path},
-        schemas={"favourite_alerts": store.schema_of(alerts_path)},
-        meta=_stream_meta(version, stream, epoch, max_rental_id=top),
+        append=append,
+        replace=replace,
+        schemas={ALERTS: store.schema_of(alerts_path), BATCH_COUNTS: store.schema_of(append[BATCH_COUNTS])},
+        meta=_stream_meta(version, stream, epoch, max_rental_id=top, newest_batch=newest),
     )
 
 

@@ -26,9 +26,7 @@ CASES = {
     "export_summary_report": (jobs.export_summary_report, reports.SUMMARY_REPORT_SQL),
     "detailed_report_deduplicated": (jobs.detailed_report_deduplicated, reports.DETAILED_REPORT_DEDUPLICATED_SQL),
     "stream_full_report_refresh": (jobs.stream_full_report_refresh, reports.DETAILED_REPORT_WITH_APPENDS_SQL),
-    "verify_total_rentals": (jobs.verify_total_rentals, checks.VERIFY_TOTAL_RENTALS_SQL),
     "verify_total_rentals_strict": (jobs.verify_total_rentals_strict, checks.VERIFY_TOTAL_RENTALS_STRICT_SQL),
-    "verify_customer_rentals": (jobs.verify_customer_rentals, checks.VERIFY_CUSTOMER_RENTALS_SQL),
     "verify_category_sums": (jobs.verify_category_sums, checks.VERIFY_CATEGORY_SUMS_SQL),
     "load_inputs": (jobs.load_inputs_job, inputs.INPUT_ROW_COUNTS_SQL),
     "customer_category_matrix": (jobs.customer_category_matrix, analysis.CUSTOMER_CATEGORY_MATRIX_SQL),

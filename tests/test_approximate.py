@@ -85,9 +85,8 @@ def test_heavy_hitters_meet_the_support_bounds(spark, folder, con):
 def test_snapshot_listing_counts_every_published_table(spark, folder, con):
     out = jobs.report_snapshot_versions(spark, folder).collect()
     versions = sorted({r["version"] for r in out})
-    # The build and the append each publish a version; the report refresh is
-    # refused as a whole because some summary values exceed their limits.
-    assert len(versions) == 2
+    # The build, the append and the report refresh each publish a version.
+    assert len(versions) == 3
     listed = {v: {r["table_name"]: r["row_count"] for r in out if r["version"] == v} for v in versions}
     assert all(set(tables) == set(DERIVED_TABLES) for tables in listed.values())
     count = "select count(*) from labelled"
@@ -98,6 +97,8 @@ def test_snapshot_listing_counts_every_published_table(spark, folder, con):
     customers = con.execute("with " + _labelled_cte() + " select count(distinct customer_id) from labelled").fetchone()[0]
     assert listed[versions[0]]["preferred_category"] == customers
     assert listed[versions[0]]["summary_report"] == 0
+    refreshed = listed[versions[2]]
+    assert refreshed["detailed_report"] == refreshed["preferred_category"] >= refreshed["summary_report"] > 0
 
 
 def _labelled_cte(appended=False):

@@ -1,11 +1,9 @@
-"""Label-pair affinity: the co-occurrence matrix path and the label-set path agree with brute force."""
+"""Label-pair affinity: counts agree with brute force."""
 
 import datetime as dt
 import itertools
 import random
 
-import pytest
-
 from affinity.operators import analysis
 from affinity.schemas import INPUT_SCHEMAS
 from affinity.sources.inputs import Inputs
@@ -63,16 +61,8 @@ def brute_force_pairs(held):
     return sorted((a, b, n, each[a], each[b]) for (a, b), n in both.items())
 
 
-@pytest.mark.parametrize("block", [256, 50])
-def test_matrix_path_matches_brute_force(spark, monkeypatch, block):
-    inputs, held = many_label_inputs(spark)
-    monkeypatch.setattr(analysis, "PAIR_BLOCK", block)
-    assert rows(analysis.category_pair_affinity(inputs)) == brute_force_pairs(held)
-
-
-def test_label_set_path_matches_brute_force(spark, monkeypatch):
+def test_pairs_match_brute_force(spark):
     inputs, held = many_label_inputs(spark)
-    monkeypatch.setattr(analysis, "DENSE_PAIR_LABELS", 10)
     assert rows(analysis.category_pair_affinity(inputs)) == brute_force_pairs(held)
 
 

@@ -17,12 +17,12 @@ def test_running_sum_matches_plain_window(spark):
     plain = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     want = sorted(map(tuple, df.withColumn("s", F.sum("v").over(plain)).collect()))
     for buckets in (1, 8, 64):
-        split = running_sum(df, ["k"], "pos", "v", "s", buckets=buckets, split_above=0)
+        split = running_sum(df, ["k"], "pos", "v", "s", buckets=buckets)
         got = sorted(map(tuple, split.select("k", "pos", "v", "s").collect()))
         assert got == want
 
 
-def test_small_inputs_use_one_window(spark):
+def test_one_key(spark):
     df = spark.createDataFrame([(1, i, 1) for i in range(10)], "k long, pos long, v long")
     out = running_sum(df, ["k"], "pos", "v", "s")
     assert [r.s for r in out.orderBy("pos").collect()] == list(range(1, 11))

@@ -86,7 +86,7 @@ def test_append_rentals_ids_and_rerun(spark, store):
     batch = spark.createDataFrame(
         [(b, T1, inv, 1, None, 2, T1) for b, inv in [(7, 4020), (7, 4020), (5, 824), (9, 3)]], s
     )
-    appends.append_rentals(store, batch)
+    appends.append_rentals(store, batch, load_id="monday")
     rental = store.read("rental")
     assert rental.count() == 14 + 4
     new = rental.where(F.col("rental_id") > 14).collect()
@@ -96,9 +96,35 @@ def test_append_rentals_ids_and_rerun(spark, store):
         F.min("rental_id").alias("lo"), F.max("rental_id").alias("hi")
     ).orderBy("batch_id").collect()
     assert all(a.hi < b.lo for a, b in zip(by_batch, by_batch[1:]))
-    # A rerun with the same feed appends nothing twice.
-    appends.append_rentals(store, batch)
+    # A rerun of the same load appends nothing twice; a second delivery in another load counts.
+    appends.append_rentals(store, batch, load_id="monday")
     assert store.read("rental").count() == 18
+    appends.append_rentals(store, batch, load_id="tuesday")
+    appends.append_rentals(store, batch)
+    assert store.read("rental").count() == 26
+
+
+def test_summary_follows_the_stored_detailed_report(spark, store):
+    build.full_build(store)
+    store.commit(replace={"detailed_report": store.read("detailed_report").where("customer_id <> 1")})
+    assert build.refresh_summary_on_detail(store).published
+    assert [r[0] for r in rows(store.read("summary_report"))] == [r[0] for r in rows(store.read("detailed_report"))]
+
+
+def test_quarantine_refresh_always_publishes(spark, store):
+    # A made-up 51-character email, one over the summary table's limit.
+    changed = [(c, f, l, "x" * 39 + "@example.org" if c == 2 else e, a) for c, f, l, e, a in CUSTOMERS]
+    build.replace_input(store, "patron", make_inputs(spark, customers=changed).patron)
+    build.full_build(store)
+    kept = {r[0] for r in rows(build.summary_quarantine_refresh(store))}
+    apart = rows(store.read("summary_quarantine"), "customer_id", "column_name", "value_length", "max_length")
+    assert apart == [(2, "email", 51, 50)]
+    assert kept == {r[0] for r in rows(store.read("detailed_report"))} - {2}
+    # Without offenders the quarantine is emptied and the summary is whole.
+    build.replace_input(store, "patron", make_inputs(spark).patron)
+    build.full_build(store)
+    assert build.summary_quarantine_refresh(store).count() == len(kept) + 1
+    assert store.read("summary_quarantine").count() == 0
 
 
 def test_summary_limit_keeps_previous_version(spark, store):

@@ -190,3 +190,16 @@ def test_category_totals_and_dedupe_streams(spark, setting):
     exact = dict(rows(want, "name", "customers"))
     for name, estimate in rows(approx):
         assert abs(estimate - exact[name]) <= max(1, 0.1 * exact[name])
+
+
+def test_alerts_do_not_depend_on_how_the_feed_is_cut(spark, setting):
+    inputs, folder, _ = setting
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"))
+    build.attach_inputs(store, folder)
+    stamped = lambda part: spark.createDataFrame(
+        [(b, T0, inv, cust, None, 1, T0) for b, cust, inv in part], INPUT_SCHEMAS["rental_appends"]
+    )
+    # Batch 3 comes in two deliveries, with batch 4 before the second, and batch 1 comes last.
+    for epoch, part in enumerate([FEED[2:7], FEED[10:], [], FEED[7:10], FEED[:2]]):
+        refresh.change_feed_batch(store, stamped(part), epoch, "alerts")
+    assert rows(store.read("favourite_alerts")) == brute_force_changes(spark, inputs)
