@@ -155,8 +155,11 @@ def added_spans(text: str, base: list[Span], starts: list[int], tags: np.ndarray
 
 
 def _sample(docs: DataFrame) -> list[str]:
+    """Up to :data:`TRAINING_DOCUMENTS` texts, drawn by hash; the executors send the driver few more than that in all."""
     telling = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_CHARACTERS))
-    drawn = telling.select("text", F.xxhash64("doc_id").alias("order"))
+    share = min(1.0, 1.2 * TRAINING_DOCUMENTS / max(1, telling.count()))
+    numbered = telling.select("text", F.xxhash64("doc_id", "text").alias("order"))
+    drawn = numbered.where(F.pmod("order", F.lit(1 << 40)) < int(share * (1 << 40)))
     return [row.text for row in drawn.orderBy("order", "text").limit(TRAINING_DOCUMENTS).collect()]
 
 
