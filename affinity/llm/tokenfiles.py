@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from affinity.llm.bpe import codec
 from affinity.llm.texts import documents_of, read_table
@@ -69,33 +70,29 @@ def read_token_files(spark: SparkSession, path: str, first: int | None = None, l
     return tokens if last is None else tokens.where(F.col("doc_id") <= last)
 
 
-def document_starts(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start)``: number of ids in all documents before each one.
+def document_starts(spark: SparkSession, path: str, *more: Column | str) -> DataFrame:
+    """``(doc_id, start)`` and the columns ``more``; ``start`` is the number of ids in all documents before.
 
-    Reads lengths only.  Running sums stay within one file; the totals of the
-    files before it, one row for each file, are added after.
+    Without ``more`` only lengths are read.  Running sums stay within one file, in
+    the order of its rows; the totals of the files before it, one row for each
+    file, are added after.
     """
-    lengths = read_token_files(spark, path).select("doc_id", "n_tokens", F.input_file_name().alias("file"))
-    files = lengths.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
+    tokens = read_token_files(spark, path).withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+    files = tokens.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
     before = Window.orderBy(F.asc_nulls_first("first")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    summed = lengths.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-    return summed.join(offsets, "file").select("doc_id", (F.col("offset") + F.col("inside")).alias("start"))
+    within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    listed = tokens.select("doc_id", "file", "row", F.col("n_tokens").alias("length"), *more)
+    summed = listed.withColumn("inside", F.coalesce(F.sum("length").over(within), F.lit(0))).join(offsets, "file")
+    start = (F.col("offset") + F.col("inside")).alias("start")
+    return summed.select("doc_id", start, *listed.columns[4:])
 
 
-def checksums(tokens: DataFrame) -> DataFrame:
-    """``(doc_id, n_tokens, ids_crc32)``: CRC-32 of each document's ids as little-endian 32-bit integers."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(2)
-            bounds, values = lists.offsets.to_numpy().tolist(), lists.values.to_numpy().astype("<i4", copy=False)
-            sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sums, pa.int64())], schema=schema)
-
-    return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(rows, "doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each document's ids as little-endian 32-bit integers."""
+    bounds, values = ids.offsets.to_numpy().tolist(), ids.values.to_numpy().astype("<i4", copy=False)
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
 
 
 def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -104,5 +101,4 @@ def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None
         definition = file.read()
     path = new_work_dir(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), definition, path)
-    summed = checksums(read_token_files(spark, path))
-    return document_starts(spark, path).join(summed, "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
+    return document_starts(spark, path, "n_tokens", ids_crc32("ids").alias("ids_crc32"))

@@ -23,13 +23,12 @@ def test_files_hold_every_document_in_order(spark):
     tokenfiles.write_token_files(odd_documents(spark).repartition(5), definition(), path)
     reference = Tokenizer.from_file(PATH)
     reference.encode_special_tokens = True
-    starts = by_id(tokenfiles.document_starts(spark, path))
-    sums = by_id(tokenfiles.checksums(tokenfiles.read_token_files(spark, path)))
+    listed = by_id(tokenfiles.document_starts(spark, path, "n_tokens", tokenfiles.ids_crc32("ids").alias("ids_crc32")))
     start = 0
     for doc_id, text in sorted(ODD_TEXTS):
         ids = [*reference.encode(text or "", add_special_tokens=False).ids, 0]
-        assert starts[doc_id].start == start, doc_id
-        assert (sums[doc_id].n_tokens, sums[doc_id].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        assert listed[doc_id].start == start, doc_id
+        assert (listed[doc_id].n_tokens, listed[doc_id].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
 
 
@@ -46,6 +45,9 @@ def test_null_and_repeated_ids_and_no_documents(spark):
     path = new_work_dir(spark, "tokens")
     tokenfiles.write_token_files(odd_documents(spark, [(None, "a"), (1, "b"), (1, "b")]), definition(), path)
     assert tokenfiles.read_token_files(spark, path).count() == 3
+    lengths = [row.n_tokens for row in tokenfiles.read_token_files(spark, path).select("n_tokens").collect()]
+    starts = [(row.doc_id, row.start) for row in tokenfiles.document_starts(spark, path).collect()]
+    assert sorted(starts, key=lambda row: row[1]) == [(None, 0), (1, lengths[0]), (1, lengths[0] + lengths[1])]
     path = new_work_dir(spark, "tokens")
     tokenfiles.write_token_files(odd_documents(spark, []), definition(), path)
     assert tokenfiles.document_starts(spark, path).count() == 0
