@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +33,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
 REMEMBERED_CHARACTERS = 8_000_000
+LONG_TEXT = 1 << 20
 
-_UNITS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# Words of letters and then punctuation, also two of them with a line feed between: each group is one match of the split pattern.
-_LETTERS, _MARKS = "([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)", "([!-&(-/:-@\\[-`{-~]*)"
-_PLAIN = re.compile(f"{_LETTERS}{_MARKS}(?:(\n){_LETTERS}{_MARKS})?")
-_SPACE_RUN = re.compile(f" [{WHITE_SPACE}]")
+
+def _pieces(letters: str, numbers: str, space: str) -> str:
+    """:data:`PATTERN` with its character classes written out."""
+    other = f" ?[^{space}{letters}{numbers}]+"
+    return f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+|{other}|[{space}]+(?![^{space}])|[{space}]+"
+
+
+_BEYOND_LATIN_1 = re.compile("[^\0-\xff]")
+_LATIN_1_PIECES = re.compile(_pieces("A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"))
+_ALL_PIECES = regex.compile(_pieces(r"\p{L}", r"\p{N}", WHITE_SPACE))
 
 
 def byte_characters() -> dict[int, str]:
@@ -81,17 +88,28 @@ def _merged_below(token: bytes, ranks: dict[bytes, int], limit: int) -> list[byt
     return parts
 
 
+class _PieceIds(dict):
+    """Packed ids of pieces; remembers the ones met so far, up to a number of characters in all."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenize, self._shown, self._characters = tokenizer.model.tokenize, byte_characters(), 0
+
+    def __missing__(self, piece: str) -> bytes:
+        self._characters += len(piece)
+        if self._characters > REMEMBERED_CHARACTERS:
+            self.clear()
+            self._characters = len(piece)
+        shown = piece.encode().decode("latin-1").translate(self._shown)
+        self[piece] = ids = array("I", [token.id for token in self._tokenize(shown)]).tobytes()
+        return ids
+
+
 class Codec:
-    """Encodes and decodes with one tokenizer definition."""
+    """Encodes and decodes with one tokenizer definition that splits texts by :data:`PATTERN`."""
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
-        self._split, self._model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        self._heads: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-        self._remembered = 0
-        self._shown = byte_characters()
+        self._ids = _PieceIds(tokenizer)
         bytes_of = {character: byte for byte, character in byte_characters().items()}
         special = {token["content"] for token in json.loads(definition)["added_tokens"]}
         vocabulary = tokenizer.get_vocab()
@@ -100,42 +118,10 @@ class Codec:
             self.bytes_by_id[number] = token.encode() if token in special else bytes(map(bytes_of.__getitem__, token))
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text.  Strings of special tokens are ordinary text.
-
-        No match of the split pattern goes on from a character into white space
-        after it, so words can be encoded one by one.  Only a run of white space
-        must stay whole; texts with such runs are cut before each run instead of
-        at each space.
-        """
-        if self._remembered > REMEMBERED_CHARACTERS:
-            self._words, self._heads, self._pieces, self._remembered = {}, {}, {}, 0
-        if _SPACE_RUN.search(text) or text.endswith(" "):
-            return self._joined(self._heads, _UNITS.findall(text), "")
-        first, *words = text.split(" ")
-        return self._joined(self._heads, [first], "") + self._joined(self._words, words, " ")
-
-    def _joined(self, memory: dict[str, bytes], units: list[str], before: str) -> bytes:
-        try:
-            return b"".join(map(memory.__getitem__, units))
-        except KeyError:
-            for unit in set(units).difference(memory):
-                memory[unit] = b"".join(map(self._piece, self._pieces_of(before, unit)))
-                self._remembered += len(unit)
-            return b"".join(map(memory.__getitem__, units))
-
-    def _pieces_of(self, before: str, unit: str) -> list[str]:
-        """Matches of the split pattern, each byte shown as its character."""
-        if plain := _PLAIN.fullmatch(unit):
-            parts = [before + plain[1], *filter(None, plain.groups()[1:])]
-            return [part.encode().decode("latin-1").translate(self._shown) for part in parts]
-        return [piece for piece, _ in self._split(before + unit)] if before + unit else []
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            self._pieces[piece] = ids = array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
-            self._remembered += len(piece)
-        return ids
+        """Ids of a text.  Strings of special tokens are ordinary text."""
+        pattern = _ALL_PIECES if _BEYOND_LATIN_1.search(text) else _LATIN_1_PIECES
+        pieces = pattern.findall(text) if len(text) < LONG_TEXT else (match[0] for match in pattern.finditer(text))
+        return b"".join(map(self._ids.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The text's UTF-8 bytes.  A character may be split over tokens, so only the joined bytes are text."""
