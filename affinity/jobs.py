@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.operators import analysis, audits, changes, checks, labelling, preference, reports
+from affinity.operators import analysis, audits, changes, checks, engagement, labelling, preference, reports
 from affinity.plans import append as append_plans
-from affinity.plans import build, export, quality
+from affinity.plans import build, export, maintenance, quality
 from affinity.plans.store import TableStore
 from affinity.session import new_work_dir
 from affinity.sources.inputs import input_row_counts, load_inputs, table_path
@@ -144,6 +144,17 @@ def append_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("rental")
 
 
+def compact_rental_store(spark: SparkSession, folder: str, loads: int = 4) -> DataFrame:
+    """Append the feed in several loads, by ranges of batch ids, then merge the pieces they leave in the rental table."""
+    store = open_store(spark, folder, "compact")
+    feed = store.read("rental_appends")
+    first, last = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    load = F.floor((F.col("batch_id") - F.lit(first)) * loads / F.lit((last or 0) - (first or 0) + 1))
+    for number in range(loads):
+        append_plans.append_rentals(store, feed.where(load == number), load_id=f"feed-{number}")
+    return store.read("rental", maintenance.compact_rental_store(store))
+
+
 def refresh_on_append(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder, "refresh-on-append")
     build.full_build(store)
@@ -460,6 +471,14 @@ def detailed_report_deduplicated(spark, folder):
     return analysis.detailed_report_deduplicated(_inputs(spark, folder))
 
 
+def customer_return_cohorts(spark, folder):
+    return engagement.customer_return_cohorts(_inputs(spark, folder))
+
+
+def unseen_favourite_films(spark, folder, k: int = 5):
+    return engagement.unseen_favourite_films(_inputs(spark, folder), k)
+
+
 # -- models ---------------------------------------------------------------------------------
 
 

@@ -63,7 +63,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schemas: dict[str, T.StructType] = {}
+        self._schemas: dict[str, T.StructType] = {}  # of the data folders this object wrote
+        self._published: set[int] = set()
 
     # -- versions -----------------------------------------------------------------
     def _version_path(self, number: int) -> str:
@@ -85,8 +86,29 @@ class TableStore:
         current = self.latest()
         version.number = current.number + 1
         fs.write_text(self.spark, self._version_path(version.number), version.to_json())
+        self._published.add(version.number)
         return version
 
+    def remove_versions_before(self, number: int) -> None:
+        """Remove older versions and the data that no other version uses, as far as this object wrote them.
+
+        Manifests go first: a stop midway leaves unused folders at worst.
+        """
+        old, used = set(), set()
+        for name in fs.list_names(self.spark, f"{self.root}/versions"):
+            if name.endswith(".json") and not name.startswith("_"):
+                version = Version.from_json(fs.read_text(self.spark, f"{self.root}/versions/{name}"))
+                paths = {path for table in version.tables.values() for path in table}
+                if version.number < number and version.number in self._published:
+                    old |= paths
+                    fs.remove(self.spark, self._version_path(version.number))
+                    self._published.remove(version.number)
+                else:
+                    used |= paths
+        for path in (old - used) & set(self._schemas):
+            fs.remove(self.spark, path)
+            del self._schemas[path]
+
     # -- data ---------------------------------------------------------------------
     def write(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh data folder of ``table`` and return its path (not yet published)."""
