@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from affinity.llm.texts import WordHashes, batches_of, documents_of, read_table, window_hashes, word_runs
 
@@ -26,6 +27,7 @@ ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 CHUNK_WORDS = 1_000_000
 
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
+_TEXTS = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
 _KEYS = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("salt", pa.int64())])
 _KEYS_SQL = "hash bigint, doc_id bigint, salt bigint"
 
@@ -146,7 +148,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null texts have no words.  Rows without a doc_id keep all
     words and remove none elsewhere; rows that share a doc_id count as one document.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    # Leaves a bigint column as it is, so both joins by doc_id share one shuffle of the texts; a cast would rename it.
+    texts = docs.to(_TEXTS)
     numbered = texts.where("doc_id is not null")
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
 
