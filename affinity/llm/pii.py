@@ -178,7 +178,7 @@ def redacted(text: str, spans: list[Span]) -> str:
 
 
 def _marked(batches: Iterator[pa.RecordBatch], tagger: Tagger) -> Iterator[tuple[int | None, str, list[Span], list[Span]]]:
-    """(doc_id, text, pattern spans, all spans) of each row; windows of several texts are decoded together."""
+    """(doc_id, text, pattern spans, all spans) of each row, in order; windows of several texts are decoded together."""
     held, waiting = [], 0
 
     def settled():
@@ -194,6 +194,8 @@ def _marked(batches: Iterator[pa.RecordBatch], tagger: Tagger) -> Iterator[tuple
         text = raw.decode()
         starts = _windows(text)
         if len(starts) > 2000:
+            yield from settled()
+            held, waiting = [], 0
             parts = [tagger.decode(_cut(text, starts[k : k + 2000])) for k in range(0, len(starts), 2000)]
             base = pattern_spans(text)
             yield doc_id, text, base, sorted(base + added_spans(text, base, starts, np.concatenate(parts)))

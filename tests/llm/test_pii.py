@@ -70,6 +70,15 @@ def test_redaction_replaces_every_base_span(spark, tagger):
     assert got[105].n_chars == len(got[105].text)
 
 
+def test_long_texts_keep_their_place_among_short_ones(spark, tagger):
+    long = ("id 12 " + prose(8, 7) + " joe@example.com ") * 1200
+    assert len(pii._windows(long)) > 2000
+    texts = [(1, "first a@example.com"), (2, "second"), (3, long), (4, None), (5, "third b@example.com"), (6, long), (7, "fourth")]
+    got = by_id(pii.redact(odd_documents(spark, texts).coalesce(1), tagger))
+    assert [got[k].text for k in (1, 2, 4, 5, 7)] == ["first <EMAIL>", "second", None, "third <EMAIL>", "fourth"]
+    assert got[3].text == got[6].text and got[3].text.count("<EMAIL>") >= 1200
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(0)
     tagger = Tagger(3)
