@@ -45,10 +45,18 @@ def exclamation_count(text: Column, words: Column) -> Column:
     return F.regexp_count(text, F.lit("!")).cast("bigint")
 
 
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]"))
+
+
+def line_count(text: Column, words: Column) -> Column:
+    """Lines with a word."""
+    return F.size(_lines(text)).cast("bigint")
+
+
 def repeated_line_count(text: Column, words: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]"))
-    return _let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("bigint")
+    return _let(_lines(text), lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("bigint")
 
 
 def repeated_word_count(text: Column, words: Column) -> Column:
@@ -103,6 +111,7 @@ MEASURES = {
     "word_chars": word_characters,
     "n_symbols": symbol_count,
     "n_exclamations": exclamation_count,
+    "n_lines": line_count,
     "n_dup_lines": repeated_line_count,
     "n_repeat_words": repeated_word_count,
 }
@@ -114,7 +123,7 @@ BASE_RULES = (
 MORE_RULES = (
     Rule("symbols", ("n_symbols", "n_words"), lambda symbols, words: 10 * symbols > words),
     Rule("exclamations", ("n_exclamations", "n_words"), lambda marks, words: 10 * marks > words),
-    Rule("repeated_lines", ("n_dup_lines",), lambda lines: lines > 20),
+    Rule("repeated_lines", ("n_dup_lines", "n_lines"), lambda repeated, lines: (repeated > 20) & (2 * repeated > lines)),
     Rule("run_together", ("word_chars", "n_words"), lambda characters, words: characters > 20 * words),
 )
 
@@ -182,7 +191,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     base = [rule.condition(F.col) for rule in BASE_RULES]
     return measured.select(
         "*", (base[0] | base[1]).alias("base_failed"), first_rejection(order, F.col).alias("rejected_by")
-    ).withColumn("kept", F.col("rejected_by").isNull())
+    ).withColumn("kept", F.col("rejected_by").isNull()).drop("n_lines")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

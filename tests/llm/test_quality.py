@@ -43,6 +43,17 @@ def test_cascade_keeps_clean_prose_and_its_columns(spark):
     assert not judged & {1, 2, 3}
 
 
+def test_repeated_lines_count_by_their_share(spark):
+    varied = [prose(12, 1000 + k) for k in range(300)]
+    long = "\n".join(line for k, part in enumerate(varied) for line in ([part, "Notes"] if k % 10 == 0 else [part]))
+    mostly = "\n".join([*varied[:20], *varied[20:23] * 9])
+    docs = odd_documents(spark, [(1, long), (2, mostly)])
+    got = by_id(quality.quality_report(docs))
+    assert got[1].n_dup_lines == 29 and got[1].kept
+    assert got[2].n_dup_lines == 24 and not got[2].kept
+    assert [row.doc_id for row in quality.keep_good(docs).collect()] == [1]
+
+
 def test_order_does_not_change_who_is_rejected(spark, monkeypatch):
     docs = odd_documents(spark)
     results = set()
