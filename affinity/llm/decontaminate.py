@@ -5,6 +5,9 @@ A question whose numbers or names were changed keeps its template, so windows of
 template words are joined by hash.  Where windows match, the placeholders' values
 are checked: one value of the question must stand for one value of the document
 throughout.  Chance matches of templates fail that check or cover too little.
+
+A question counts if the matching stretches together cover enough of it, also when
+new values of another length shift them, or if a long stretch is copied verbatim.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from affinity.llm.texts import WordHashes, batches_of, documents_of, read_table,
 
 WINDOW_WORDS = 8
 LEAST_COVERED = 0.5
+VERBATIM_WORDS = 13
 BLOCK_CHARACTERS = 8_000_000
 REMEMBERED_TEMPLATES = 300_000
 
@@ -79,22 +83,39 @@ def templates(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class _Item:
-    item_id: int
+class _Tokens:
+    """Template words; ``bounds`` has the first word of each, and the number of words at the end."""
+
     hashes: np.ndarray
     values: np.ndarray
+    bounds: np.ndarray
 
 
-class Questions:
-    """Template windows of a block of benchmark items, looked up by hash."""
+def _single(words: np.ndarray) -> _Tokens:
+    return _Tokens(*templates(words), np.arange(len(words) + 1))
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self._words = _Words()
-        self._items = [_Item(item_id, *templates(self._words.of_text(text.encode()))) for item_id, text in items]
+
+def _merged(tokens: _Tokens) -> _Tokens:
+    """Neighbouring number words as one placeholder, and neighbouring name words: a new value may have more words."""
+    hashes = tokens.hashes
+    again = np.zeros(len(hashes), bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & ((hashes[1:] == 1) | (hashes[1:] == 3))
+    if not again.any():
+        return tokens
+    first = np.flatnonzero(~again)
+    values = np.add.reduceat(tokens.values, first)
+    return _Tokens(hashes[first], np.where(hashes[first] <= 3, values | np.uint64(1), np.uint64(0)), np.append(first, len(hashes)))
+
+
+class _Index:
+    """Windows of the items' template words, looked up by hash.  Items shorter than ``least`` are left to other indexes."""
+
+    def __init__(self, items: list[_Tokens], least: int):
+        self.items = items
         self._places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for k, item in enumerate(self._items):
+        for k, item in enumerate(items):
             length = min(WINDOW_WORDS, len(item.hashes))
-            for at, value in enumerate(window_hashes(item.hashes, length).tolist() if length else []):
+            for at, value in enumerate(window_hashes(item.hashes, length).tolist() if length >= least else []):
                 self._places[length][value].append((k, at))
         self._known = {length: np.array(sorted(places), np.uint64) for length, places in self._places.items()}
         self._marks = {}
@@ -102,30 +123,100 @@ class Questions:
             self._marks[length] = marks = np.zeros(1 << 20, bool)
             marks[known >> np.uint64(44)] = True
 
-    def found_in(self, text: bytes) -> list[tuple[int, int, int, float]]:
-        """``(item_id, first word, words covered, share of the item covered)`` for each question in a text."""
-        hashes, values = templates(self._words.of_text(text))
-        starts: set[tuple[int, int]] = set()
+    def starts(self, hashes: np.ndarray) -> dict[int, list[int]]:
+        """Where each item would begin in a text, by the windows they share; before the text if below 0."""
+        starts: dict[int, set[int]] = defaultdict(set)
         for length, places in self._places.items():
             windows = window_hashes(hashes, length)
             likely = np.flatnonzero(self._marks[length][windows >> np.uint64(44)])
             known, held = self._known[length], windows[likely]
             likely = likely[known[np.searchsorted(known, held).clip(max=len(known) - 1)] == held]
-            starts.update((k, at - inside) for at in likely.tolist() for k, inside in places[int(windows[at])])
+            for at in likely.tolist():
+                for k, inside in places[int(windows[at])]:
+                    starts[k].add(at - inside)
+        return {k: sorted(found) for k, found in starts.items()}
+
+
+class Questions:
+    """A block of benchmark items, to be found in texts."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self._words = _Words()
+        self._ids = [item_id for item_id, _ in items]
+        single = [_single(self._words.of_text(text.encode())) for _, text in items]
+        self._single, self._merged = _Index(single, 1), _Index([_merged(item) for item in single], WINDOW_WORDS)
+
+    def found_in(self, text: bytes) -> list[tuple[int, int, int, float]]:
+        """``(item_id, first word, words covered, share of the item covered)`` for each question in a text."""
+        tokens = _single(self._words.of_text(text))
         best: dict[int, tuple[int, int, int, float]] = {}
-        for k, start in sorted(starts):
-            item = self._items[k]
-            a, b = max(0, -start), min(len(item.hashes), len(hashes) - start)
-            mine, theirs = slice(a, b), slice(start + a, start + b)
-            same = item.hashes[mine] == hashes[theirs]
-            covered = int(same.sum())
-            share = covered / len(item.hashes)
-            if share >= LEAST_COVERED and _consistent(item.values[mine][same], values[theirs][same]):
-                if item.item_id not in best or best[item.item_id][2] < covered:
-                    best[item.item_id] = (item.item_id, start + a, covered, share)
+        for index, theirs in ((self._single, tokens), (self._merged, _merged(tokens))):
+            for k, starts in index.starts(theirs.hashes).items():
+                for first, covered in _hits(index.items[k], theirs, starts):
+                    item_id = self._ids[k]
+                    if item_id not in best or best[item_id][2] < covered:
+                        best[item_id] = (item_id, first, covered, covered / int(index.items[k].bounds[-1]))
         return list(best.values())
 
 
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """First and end position of each run of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _hits(item: _Tokens, text: _Tokens, starts: list[int]) -> Iterator[tuple[int, int]]:
+    """First word and covered words of each place where a text holds enough of an item."""
+    total, pieces = int(item.bounds[-1]), []
+    sizes = np.diff(item.bounds)
+    for start in starts:
+        a, b = max(0, -start), min(len(item.hashes), len(text.hashes) - start)
+        mine, theirs = slice(a, b), slice(start + a, start + b)
+        same = item.hashes[mine] == text.hashes[theirs]
+        covered = int(sizes[mine][same].sum())
+        copied = _runs(same & (item.values[mine] == text.values[theirs]))
+        verbatim = int((item.bounds[a + copied[:, 1]] - item.bounds[a + copied[:, 0]]).max(initial=0))
+        enough = covered / total >= LEAST_COVERED and _consistent(item.values[mine][same], text.values[theirs][same])
+        if enough or verbatim >= VERBATIM_WORDS:
+            yield int(text.bounds[start + a]), covered
+        pieces += [(start + a + low, a + low, a + high) for low, high in _runs(same).tolist() if high - low >= WINDOW_WORDS]
+    if len(starts) > 1 and (chain := _chained(item, sorted(pieces))):
+        covered = sum(int(item.bounds[high] - item.bounds[low]) for _, low, high in chain)
+        mine = np.concatenate([item.values[low:high] for _, low, high in chain])
+        theirs = np.concatenate([text.values[at : at + high - low] for at, low, high in chain])
+        if covered / total >= LEAST_COVERED and _consistent(mine, theirs):
+            yield int(text.bounds[chain[0][0]]), covered
+
+
+def _chained(item: _Tokens, pieces: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The pieces ``(place in the text, first and end place in the item)`` that cover most of an item in order.
+
+    Pieces follow one another in text and item, at most an item's length apart.
+    Where two overlap, the later one is shortened.
+    """
+    size = len(item.hashes)
+    words, until = np.zeros(size + 1, np.int64), np.full(size + 1, -1)
+    links: list[tuple | None] = [None] * (size + 1)
+    most, last = 0, None
+    for at, low, high in pieces:
+        shift = at - low
+        begin = np.maximum(np.maximum(np.arange(high), low), until[:high] - shift)
+        near = (until[:high] >= 0) & (begin < high) & (begin + shift - until[:high] <= size)
+        joined = np.where(near, words[:high] + item.bounds[high] - item.bounds[begin.clip(max=high)], 0)
+        before, covered, link = int(joined.argmax()), int(item.bounds[high] - item.bounds[low]), (None, (at, low, high))
+        if joined[before] > covered:
+            first = int(begin[before])
+            covered, link = int(joined[before]), (links[before], (first + shift, first, high))
+        if covered >= words[high] or at - until[high] > size:
+            words[high], until[high], links[high] = covered, high + shift, link
+        if covered > most:
+            most, last = covered, link
+    chain = []
+    while last:
+        last, piece = last
+        chain.append(piece)
+    return chain[::-1]
+
+
 def _consistent(mine: np.ndarray, theirs: np.ndarray) -> bool:
     """Whether equal values of the question stand for equal values of the document, and different for different."""
     pairs = {(a, b) for a, b in zip(mine.tolist(), theirs.tolist()) if a or b}

@@ -30,6 +30,20 @@ def test_finds_copies_and_questions_with_other_values(spark):
     assert found(spark, texts + ODD_TEXTS) == {(101, 1), (102, 1), (103, 2), (105, 2)}
 
 
+def test_finds_long_passages_and_values_of_other_lengths(spark):
+    question = "Every morning the baker Maria carries 1000 small loaves from her oven to the market where the buyer Jonas takes 2000 of them home before the bells of the church ring."
+    changed = question.replace("Maria", "Anna Maria").replace("1000", "1 000").replace("Jonas", "Jonas Peter Holm").replace("2000", "3 500")
+    inserted = question.replace("from her", "straight from her own").replace("takes", "gladly takes")
+    long = f"{question} {prose(80, 21)}"
+    texts = [
+        (101, f"{prose(50, 1)} {changed} {prose(50, 2)}"),
+        (102, f"{prose(50, 3)} {' '.join(long.split()[2:18])} {prose(50, 4)}"),
+        (103, f"{prose(50, 5)} {' '.join(long.split()[7:16])} {prose(50, 6)}"),
+        (104, f"{prose(50, 7)} {inserted} {prose(50, 8)}"),
+    ]
+    assert found(spark, texts, [(1, question), (2, long)]) == {(101, 1), (102, 1), (102, 2), (104, 1)}
+
+
 def test_clean_documents_stay_with_their_columns(spark):
     docs = odd_documents(spark, [*ODD_TEXTS, (101, QUESTIONS[1][1]), (None, prose(60, 4)), (101, "repeated id")])
     benchmark = spark.createDataFrame(QUESTIONS, "item_id bigint, text string")
