@@ -3,8 +3,9 @@
 Words become templates: numbers, units and names turn into typed placeholders.
 A question whose numbers or names were changed keeps its template, so windows of
 template words are joined by hash.  Where windows match, the placeholders' values
-are checked: one value of the question must stand for one value of the document
-throughout.  Chance matches of templates fail that check or cover too little.
+are checked: for most of them, one value of the question must stand for one value of
+the document, unless plain words alone cover most of the question.  Chance matches of
+templates fail that check or cover too little.
 
 A question counts if the matching stretches together cover enough of it, also when
 new values of another length shift them, or if a long stretch is copied verbatim.
@@ -13,7 +14,7 @@ new values of another length shift them, or if a long stretch is copied verbatim
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ from affinity.llm.texts import WordHashes, batches_of, documents_of, read_table,
 WINDOW_WORDS = 8
 LEAST_COVERED = 0.5
 VERBATIM_WORDS = 13
+PLAIN_COVERED = 0.75
 BLOCK_CHARACTERS = 8_000_000
 REMEMBERED_TEMPLATES = 300_000
 
@@ -175,18 +177,27 @@ def _hits(item: _Tokens, text: _Tokens, starts: list[int]) -> Iterator[tuple[int
         covered = int(sizes[mine][same].sum())
         copied = _runs(same & (item.values[mine] == text.values[theirs]))
         verbatim = int((item.bounds[a + copied[:, 1]] - item.bounds[a + copied[:, 0]]).max(initial=0))
-        enough = covered / total >= LEAST_COVERED and _consistent(item.values[mine][same], text.values[theirs][same])
+        plain = int(sizes[mine][same & (item.values[mine] == 0)].sum())
+        long = [(a + low, a + high) for low, high in _runs(same).tolist() if high - low >= min(WINDOW_WORDS, len(item.hashes))]
+        stretches = [(start + low, low, high) for low, high in long]
+        enough = covered / total >= LEAST_COVERED and (plain / total >= PLAIN_COVERED or _agree(*_slots(item, text, stretches)))
         if enough or verbatim >= VERBATIM_WORDS:
             yield int(text.bounds[start + a]), covered
-        pieces += [(start + a + low, a + low, a + high) for low, high in _runs(same).tolist() if high - low >= WINDOW_WORDS]
+        pieces += stretches
     if len(starts) > 1 and (chain := _chained(item, sorted(pieces))):
         covered = sum(int(item.bounds[high] - item.bounds[low]) for _, low, high in chain)
-        mine = np.concatenate([item.values[low:high] for _, low, high in chain])
-        theirs = np.concatenate([text.values[at : at + high - low] for at, low, high in chain])
-        if covered / total >= LEAST_COVERED and _consistent(mine, theirs):
+        plain = sum(int(sizes[low:high][item.values[low:high] == 0].sum()) for _, low, high in chain)
+        if covered / total >= LEAST_COVERED and (plain / total >= PLAIN_COVERED or _agree(*_slots(item, text, chain))):
             yield int(text.bounds[chain[0][0]]), covered
 
 
+def _slots(item: _Tokens, text: _Tokens, pieces: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template words of matching pieces, with the item's and the text's values."""
+    inside = np.concatenate([np.empty(0, int), *(np.arange(low, high) for _, low, high in pieces)])
+    places = np.concatenate([np.empty(0, int), *(np.arange(at, at + high - low) for at, low, high in pieces)])
+    return item.hashes[inside], item.values[inside], text.values[places]
+
+
 def _chained(item: _Tokens, pieces: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The pieces ``(place in the text, first and end place in the item)`` that cover most of an item in order.
 
@@ -217,10 +228,17 @@ def _chained(item: _Tokens, pieces: list[tuple[int, int, int]]) -> list[tuple[in
     return chain[::-1]
 
 
-def _consistent(mine: np.ndarray, theirs: np.ndarray) -> bool:
-    """Whether equal values of the question stand for equal values of the document, and different for different."""
-    pairs = {(a, b) for a, b in zip(mine.tolist(), theirs.tolist()) if a or b}
-    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+def _agree(hashes: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> bool:
+    """Whether at least half of the names and numbers keep to one value of the document for each of the question."""
+    slots = (hashes == 1) | (hashes == 3)
+    pairs = Counter(zip(mine[slots].tolist(), theirs[slots].tolist()))
+    kept, left, right = 0, set(), set()
+    for (a, b), times in pairs.most_common():
+        if a not in left and b not in right:
+            kept += times
+            left.add(a)
+            right.add(b)
+    return 2 * kept >= pairs.total()
 
 
 _FOUND = pa.schema(

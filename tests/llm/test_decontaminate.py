@@ -44,6 +44,17 @@ def test_finds_long_passages_and_values_of_other_lengths(spark):
     assert found(spark, texts, [(1, question), (2, long)]) == {(101, 1), (102, 1), (102, 2), (104, 1)}
 
 
+def test_single_conflicting_values_do_not_hide_a_question(spark):
+    fives = "A farmer puts 5 apples into the red basket and 5 pears into the blue basket. How many pieces of fruit are there?"
+    other = "The old clock of the village rings 3 times at noon and 5 times when the sun goes down behind the hills."
+    texts = [
+        (101, f"{prose(50, 1)} {fives.replace('5 apples', '3 apples').replace('5 pears', '4 pears')}"),
+        (102, f"{other.replace('3', '4').replace('5', '4')} {prose(50, 2)}"),
+        (103, f"{prose(50, 3)} {QUESTIONS[0][1].replace('of Maria', 'of Laura')}"),
+    ]
+    assert found(spark, texts, [QUESTIONS[0], (7, fives), (8, other)]) == {(101, 7), (102, 8), (103, 1)}
+
+
 def test_clean_documents_stay_with_their_columns(spark):
     docs = odd_documents(spark, [*ODD_TEXTS, (101, QUESTIONS[1][1]), (None, prose(60, 4)), (101, "repeated id")])
     benchmark = spark.createDataFrame(QUESTIONS, "item_id bigint, text string")
