@@ -149,7 +149,7 @@ def compact_rental_store(spark: SparkSession, folder: str, loads: int = 4) -> Da
     store = open_store(spark, folder, "compact")
     feed = store.read("rental_appends")
     first, last = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
-    load = F.floor((F.col("batch_id") - F.lit(first)) * loads / F.lit((last or 0) - (first or 0) + 1))
+    load = F.coalesce(F.floor((F.col("batch_id") - F.lit(first)) * loads / F.lit((last or 0) - (first or 0) + 1)), F.lit(0))
     for number in range(loads):
         append_plans.append_rentals(store, feed.where(load == number), load_id=f"feed-{number}")
     return store.read("rental", maintenance.compact_rental_store(store))

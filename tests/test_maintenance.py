@@ -3,13 +3,14 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinity import jobs
 from affinity.plans import append, fs
 from affinity.plans.build import attach_inputs
 from affinity.plans.maintenance import compact_rental_store
 from affinity.plans.store import TableStore
-from tests.conftest import rows, write_inputs
+from tests.conftest import RENTALS, make_inputs, rows, write_inputs
 
 
 @pytest.fixture()
@@ -66,3 +67,10 @@ def test_job_returns_history_and_feed(spark, data_dir):
     shared = [name for name in found.columns if name != "rental_id"]
     assert rows(new.select(shared)) == rows(inputs.rental_appends.select(shared))
     assert new.select("rental_id").distinct().count() == new.count()
+
+
+def test_job_keeps_rows_without_a_batch(spark):
+    feed = append.literal_rentals(spark, [(824, 1, 2), (3, 2, 2)], batch_id=7)
+    feed = feed.unionByName(feed.withColumn("batch_id", F.lit(None).cast("bigint")))
+    folder = write_inputs(make_inputs(spark, appends=feed), tempfile.mkdtemp(prefix="run-inputs-", dir="/tmp"))
+    assert jobs.compact_rental_store(spark, folder).count() == len(RENTALS) + 4
