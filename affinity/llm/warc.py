@@ -6,10 +6,11 @@ orders them by number, checks the total length and decodes the chunked transfer
 coding of the HTTP body.  A payload that another page already has is not stored
 again: a revisit record refers to the page that holds it.
 
-Archives are plain files of records.  Spark's text reader splits them between
-records, so a large archive is read by many tasks and only single records are
-held in memory.  The writer keeps the separator out of record bodies by ending an
-HTTP chunk inside it; the reader checks every record's Content-Length.
+Archives are gzipped files of records, one for each task that writes and each read by
+one task, which holds only single records in memory.  Spark's text reader splits them
+at the version line that opens a record.  The writer keeps that line out of record
+bodies by ending an HTTP chunk inside it; the reader checks every record's
+Content-Length and that only blank lines follow.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ CHUNK_BYTES = 1 << 16
 SMALLEST_REVISIT = 1000
 
 _VERSION = b"WARC/1.1\r\n"
-_SEPARATOR = b"\r\n\r\n" + _VERSION
+_MARK = _VERSION.strip()
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 _PAGE = re.compile(r"<urn:page:(-?[0-9]+)")
 
@@ -41,9 +42,10 @@ def chunked(payload: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     at = 0
     while at < len(payload):
         end = min(at + size, len(payload))
-        separator = payload.find(_SEPARATOR, at, end + len(_SEPARATOR))
-        if separator >= 0:
-            end = min(end, separator + len(_SEPARATOR) // 2)
+        # Without its line end, since that of the chunk would complete it.
+        mark = payload.find(_MARK, at, end + len(_MARK))
+        if mark >= 0:
+            end = min(end, mark + len(_MARK) // 2)
         yield b"%x\r\n%b\r\n" % (end - at, payload[at:end])
         at = end
     yield b"0\r\n\r\n"
@@ -73,10 +75,12 @@ def _record(block: bytes, **fields: object) -> bytes:
 def page_records(page: dict, date: str, segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page: a revisit, a whole response, or a response and its continuations."""
     name = f"<urn:page:{'' if page['page_id'] is None else page['page_id']}{':' + uuid.uuid4().hex if page['ambiguous'] else ''}>"
+    # The line end of a field must not complete the version line either.
+    url = page["url"] and page["url"].replace("WARC/1.1", "WARC%2F1.1")
     about = {
         "Record_ID": name,
         "Date": date,
-        "Target_URI": page["url"] and _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", page["url"]),
+        "Target_URI": url and _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", url),
         "Payload_Digest": f"sha1:{page['digest']}",
     }
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -162,7 +166,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     checked against the total length.  Raises on damaged or missing segments.  A
     revisit has no payload; its length and digest are those its record states.
     """
-    records = spark.read.option("lineSep", _SEPARATOR.decode()).text(path).select(
+    records = spark.read.option("lineSep", _VERSION.decode()).text(path).select(
         F.substring_index("value", "\r\n\r\n", 1).alias("head"), F.col("value").cast("binary").alias("record")
     )
     parsed = records.select(
@@ -208,6 +212,8 @@ def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
     length = int(fields["content-length"])
     if len(block) < length:
         raise ValueError(f"record {fields.get('warc-record-id')} is shorter than its Content-Length")
+    if block[length:].strip(b"\r\n"):
+        raise ValueError(f"more than blank lines follows record {fields.get('warc-record-id')}")
     return fields, block[:length]
 
 

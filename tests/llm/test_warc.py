@@ -30,6 +30,7 @@ PAGES = [
     (-10, "http://a.example/10", LARGE[:-1]),
     (11, "http://a.example/11", "é" * 500),
     (12, "http://a.example/12", "é" * 500),
+    (13, "http://a.example/WARC/1.1", "ends with WARC/1.1"),
 ]
 
 
@@ -53,6 +54,16 @@ def test_null_and_repeated_ids(spark):
     ]
 
 
+def test_every_one_of_many_small_pages_comes_back(spark):
+    count, path = 500_000, new_work_dir(spark, "archive")
+    html = "concat('<p>', id, repeat('x', id % 97))"
+    pages = spark.range(0, count, 1, 4).selectExpr("id as page_id", "'http://a.example/' as url", f"{html} as html")
+    warc.write_archive(pages, path)
+    back = warc.read_archive(spark, path).selectExpr("page_id", "sha1(payload) as digest")
+    expected = pages.selectExpr("page_id", "sha1(html) as digest")
+    assert back.count() == count and back.join(expected, ["page_id", "digest"]).count() == count
+
+
 def test_no_pages(spark):
     assert round_trip(spark, []).count() == 0
 
@@ -65,3 +76,5 @@ def test_damaged_segments_are_refused():
         warc.reassemble(records[:-1])
     with pytest.raises(ValueError):
         warc.reassemble([records[0], records[-1]])
+    with pytest.raises(ValueError):
+        warc.reassemble([*records[:-1], records[-1] + b"WARC-Type: response\r\n"])
