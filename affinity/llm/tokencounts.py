@@ -125,4 +125,5 @@ def counted_documents(docs: DataFrame, definition: str, path: str) -> DataFrame:
     """``(doc_id, n_tokens)`` of every row of ``docs``, whose flat files are written under ``path``.  A null or empty text has none."""
     places = write_flat_files(docs, definition, path)
     counts = count_tokens(places.select("file").distinct(), path, *id_layout(definition))
-    return places.join(counts, ["file", "place"], "left").select("doc_id", "n_tokens")
+    # The counts are exploded from few rows, so their measured size says nothing: they must not be broadcast.
+    return places.join(counts.hint("merge"), ["file", "place"], "left").select("doc_id", "n_tokens")
