@@ -9,6 +9,11 @@ Documents are packed into chunks of some megabytes.  Each chunk asks for the
 corpus counts of its distinct words and pairs: the sorted keys go to the task
 that owns their range, and the totals come back in the same order.  So frequent
 words cost one entry for each chunk, and no count table is held in one place.
+
+A chunk's keys are cut into no more than :data:`FAN` ranges.  Where there are more
+chunks than that, each range first adds up groups of them, and the sums are asked for
+in turn, cut into finer ranges.  So the number of blocks grows in proportion to the
+corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from pyspark.sql import functions as F
 from affinity.llm.texts import WordHashes, documents_of, read_table, written
 
 CHUNK_BYTES = 12 << 20
+#: Ranges that a block of keys is cut into at most, and chunks whose keys are added up together.
+FAN = 256
 #: Steps for each doubling of a probability in the held-out statistics.
 FINENESS = 4
 ROUNDS = 50
@@ -46,7 +53,7 @@ _CHUNK_ARROW = pa.schema(
 )
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
+def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, held_out, texts, size = [], [], [], 0
 
@@ -60,7 +67,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 held_out.append(held)
                 texts.append(text.lower())
                 size += len(text)
-                if size >= CHUNK_BYTES:
+                if size >= chunk_bytes:
                     yield full()
                     ids, held_out, texts, size = [], [], [], 0
         if ids:
@@ -87,10 +94,28 @@ class _Tokens:
         self.keys, self.place = np.unique(np.concatenate([words & ~one, pairs * _PAIRED | one]), return_inverse=True)
 
 
-def _requests(chunks: DataFrame, ranges: int) -> DataFrame:
+_ASKED = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+_ASKED_KINDS = "range bigint, chunk bigint, keys binary, counts binary"
+
+
+def _cut(keys: np.ndarray, counts: np.ndarray, chunk: int, outer: int, depth: int, parts: int, fan: int) -> pa.Table:
+    """Rows ``(range, chunk, keys, counts)`` of sorted keys, cut into ``parts`` ranges.
+
+    All keys lie in ``outer``, one of ``fan ** depth`` equal ranges.
+    """
+    low, width = (outer << 64) // fan**depth, (1 << 64) // fan**depth
+    bounds = np.array([low + width * k // parts for k in range(1, parts)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+    made = [
+        (outer * fan + k * fan // parts, chunk, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b].astype("<i8")))
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
+        if b > a
+    ]
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*made), _ASKED)], schema=_ASKED)
+
+
+def _requests(chunks: DataFrame, parts: int, fan: int) -> DataFrame:
     """``(range, chunk, keys, counts)``: a chunk's sorted keys in one range of keys, with their training counts."""
-    schema = pa.schema([("range", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-    bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -98,36 +123,59 @@ def _requests(chunks: DataFrame, ranges: int) -> DataFrame:
             for row in batch.to_pylist():
                 tokens = _Tokens(row["sizes"], row["texts"], known)
                 trained = np.tile(np.repeat(~np.array(row["held_out"], bool), tokens.lengths), 2)
-                counts = np.bincount(tokens.place[trained], minlength=len(tokens.keys)).astype("<u4")
-                cuts = [0, *np.searchsorted(tokens.keys, bounds).tolist(), len(tokens.keys)]
-                made = [
-                    (k, row["chunk"], _pack(np.diff(tokens.keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
-                    if b > a
-                ]
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*made), schema)], schema=schema)
+                counts = np.bincount(tokens.place[trained], minlength=len(tokens.keys))
+                yield from _cut(tokens.keys, counts, row["chunk"], 0, 0, parts, fan).to_batches()
 
-    return chunks.select("chunk", "sizes", "texts", "held_out").mapInArrow(rows, "range bigint, chunk bigint, keys binary, counts binary")
+    return chunks.select("chunk", "sizes", "texts", "held_out").mapInArrow(rows, _ASKED_KINDS)
+
+
+def _added_up(asked: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
+    """Lengths of the blocks of one range, their distinct keys, each key's place among these, and the sums."""
+    keys = [np.cumsum(_unpack(packed, "<u8"), dtype=np.uint64) for packed in asked["keys"].to_pylist()]
+    counts = np.concatenate([_unpack(packed, "<i8") for packed in asked["counts"].to_pylist()])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return [len(part) for part in keys], distinct, place, np.bincount(place, counts, len(distinct)).astype("<i8")
 
 
 _TOTALS = pa.schema([("chunk", pa.int64()), ("range", pa.int64()), ("totals", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64())])
+_TOTALS_KINDS = "chunk bigint, range bigint, totals binary, tokens bigint, words bigint"
 
 
-def _totals(asked: pa.Table) -> pa.Table:
-    """Corpus counts for every chunk's keys of one range, in the chunk's order.
+def _answers(asked: pa.Table, lengths: list[int], totals: np.ndarray, tokens: int = 0, words: int = 0) -> pa.Table:
+    """``totals`` dealt to the blocks of one range; the first row also has its training tokens and distinct words."""
+    parts, rest = np.split(totals, np.cumsum(lengths)[:-1]), [0] * (len(lengths) - 1)
+    columns = [asked["chunk"], asked["range"], pa.array(map(_pack, parts), pa.binary()), pa.array([tokens, *rest]), pa.array([words, *rest])]
+    return pa.table(columns, schema=_TOTALS)
 
-    The first row also has the range's number of training tokens and of distinct words.
-    """
-    keys = [np.cumsum(_unpack(packed, "<u8"), dtype=np.uint64) for packed in asked["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(packed, "<u4") for packed in asked["counts"].to_pylist()])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(place, counts, len(distinct)).astype("<i8")
+
+def _totals(asked: pa.Table) -> pa.Table:
+    """Corpus counts for every block of one range, in the block's order."""
+    lengths, distinct, place, sums = _added_up(asked)
     words = sums[(distinct & np.uint64(1)) == 0]
-    answers = np.split(sums[place], np.cumsum([len(part) for part in keys])[:-1])
-    rest = [0] * (len(keys) - 1)
-    columns = [asked["chunk"], asked["range"], pa.array(map(_pack, answers), pa.binary())]
-    columns += [pa.array([int(words.sum()), *rest]), pa.array([int((words > 0).sum()), *rest])]
-    return pa.table(columns, schema=_TOTALS)
+    return _answers(asked, lengths, sums[place], int(words.sum()), int((words > 0).sum()))
+
+
+def _corpus_counts(asked: DataFrame, chunks: int, fan: int, depth: int = 1) -> DataFrame:
+    """Corpus counts for the blocks of so many chunks, as ``(chunk, range, totals, tokens, words)``."""
+    if chunks <= fan:
+        return written(asked.groupBy("range").applyInArrow(_totals, _TOTALS_KINDS), "totals")
+    groups = -(-chunks // fan)
+    parts = min(fan, groups)
+    joint = F.pmod(F.xxhash64("chunk"), F.lit(groups)).alias("joint")
+
+    def merged(key: tuple, rows: pa.Table) -> pa.Table:
+        _, distinct, _, sums = _added_up(rows)
+        return _cut(distinct, sums, key[1].as_py(), key[0].as_py(), depth, parts, fan)
+
+    def shared_out(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        lengths, _, place, _ = _added_up(rows)
+        totals = totals.sort_by("range")
+        sums = np.concatenate([_unpack(packed, "<i8") for packed in totals["totals"].to_pylist()])
+        return _answers(rows, lengths, sums[place], *(sum(totals[name].to_pylist()) for name in ("tokens", "words")))
+
+    sums = written(asked.groupBy("range", joint).applyInArrow(merged, _ASKED_KINDS), "joint-counts")
+    above = _corpus_counts(sums, groups, fan, depth + 1).groupBy(F.expr(f"range div {fan}").alias("range"), F.col("chunk").alias("joint"))
+    return written(asked.groupBy("range", joint).cogroup(above).applyInArrow(shared_out, _TOTALS_KINDS), "totals")
 
 
 _COUNTED = pa.schema([*(_CHUNK_ARROW.field(name) for name in ("ids", "held_out")), *((name, pa.binary()) for name in ("lengths", "word", "pair"))])
@@ -209,7 +257,7 @@ def _scores(counted: DataFrame, weights: np.ndarray, total: int, distinct: int)
             for row in batch.to_pylist():
                 lengths, word, pair = (_unpack(row[name], "<i8") for name in ("lengths", "word", "pair"))
                 contexts = _contexts(lengths, word)
-                mix = weights[_band(contexts - 1)]
+                mix = weights[_band(contexts)]
                 chance = mix[:, 0] * pair / np.maximum(contexts, 1) + mix[:, 1] * word / max(total, 1) + mix[:, 2] / (distinct + 1)
                 base = (word + 0.5) / (total + 0.5 * (distinct + 1))
                 starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
@@ -220,7 +268,7 @@ def _scores(counted: DataFrame, weights: np.ndarray, total: int, distinct: int)
     return counted.mapInArrow(rows, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, fan: int = FAN) -> DataFrame:
     """Log10 probability of every text of ``docs(doc_id, text, held_out)`` under a model of those not held out.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -228,9 +276,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     each.  Null and empty texts consist of the end token.  Rows with null or
     repeated ids are scored like any other.
     """
-    chunks = written(_chunks(docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))), "chunks")
-    ranges = max(1, chunks.count())
-    answers = written(_requests(chunks, ranges).groupBy("range").applyInArrow(_totals, "chunk bigint, range bigint, totals binary, tokens bigint, words bigint"), "totals")
+    chunks = written(_chunks(docs.withColumn("doc_id", F.col("doc_id").cast("bigint")), chunk_bytes), "chunks")
+    number = max(1, chunks.count())
+    asked = _requests(chunks, min(fan, number), fan)
+    answers = _corpus_counts(written(asked, "asked-counts") if number > fan else asked, number, fan)
     total, distinct = (int(value or 0) for value in answers.agg(F.sum("tokens"), F.sum("words")).first())
     counted = chunks.groupBy("chunk").cogroup(answers.select("chunk", "range", "totals").groupBy("chunk")).applyInArrow(
         _counted, "ids array<bigint>, held_out array<boolean>, lengths binary, word binary, pair binary"

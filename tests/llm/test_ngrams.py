@@ -29,6 +29,46 @@ def test_base_scores_match_plain_counts(spark):
         assert row.score < 0
 
 
+def plain_scores(docs, held_out):
+    """Deleted interpolation with plain counts and unrounded estimates."""
+    training = [[None, *tokens(text)] for doc_id, text in docs if not held_out(doc_id)]
+    words, pairs = Counter(t for own in training for t in own[1:]), Counter(p for own in training for p in zip(own, own[1:]))
+    total, uniform = sum(words.values()), 1 / (len(words) + 1)
+    estimates = {}
+    for (before, word), times in pairs.items():
+        context = words[before]
+        left_out = [(times - 1) / max(context - 1, 1), (words[word] - 1) / (total - 1), uniform]
+        estimates.setdefault((context - 1).bit_length(), []).append((times, left_out))
+    weights = {}
+    for band, rows in estimates.items():
+        times, shares = np.array([n for n, _ in rows]), np.array([row for _, row in rows])
+        mix = np.full(3, 1 / 3)
+        for _ in range(50):
+            parts = shares * mix
+            mix = (parts / parts.sum(1, keepdims=True) * times[:, None]).sum(0) / times.sum()
+        weights[band] = mix
+    scores = {}
+    for doc_id, text in docs:
+        own, scores[doc_id] = [None, *tokens(text)], 0.0
+        for before, word in zip(own, own[1:]):
+            mix = weights.get(words[before].bit_length(), [0, 0.9, 0.1])
+            shares = pairs[before, word] / max(words[before], 1), words[word] / total, uniform
+            scores[doc_id] += math.log10(sum(m * share for m, share in zip(mix, shares)))
+    return scores
+
+
+def test_scores_match_plain_interpolation_whatever_the_chunks(spark):
+    docs = [(k, prose(30 + k * 13 % 200, k % 25)) for k in range(120)] + [(500, None), (501, "Never-seen words only")]
+    expected = plain_scores(docs, lambda doc_id: doc_id % 5 == 0)
+    table = odd_documents(spark, docs).withColumn("held_out", F.col("doc_id") % 5 == 0)
+    one, many = by_id(ngrams.score_documents(table)), by_id(ngrams.score_documents(table.repartition(2), 2000, 4))
+    for doc_id, score in expected.items():
+        assert math.isclose(one[doc_id].score, score, rel_tol=0.02)
+        assert math.isclose(one[doc_id].score, many[doc_id].score, rel_tol=1e-9)
+        assert one[doc_id].train_tokens == many[doc_id].train_tokens
+        assert math.isclose(one[doc_id].base_score, many[doc_id].base_score, rel_tol=1e-9)
+
+
 def test_context_helps_on_held_out_texts(spark):
     phrases = [prose(12, k) for k in range(20)]
     draw = np.random.default_rng(1)
