@@ -128,6 +128,9 @@ MORE_RULES = (
 )
 
 
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 def _measure(name: str, text: Column, words: Column) -> Column:
     return MEASURES[name](text, words)
 
@@ -178,20 +181,29 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
-    """Measures and verdict of every document.
+    """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, rejected_by)`` of every row.
 
-    All measures are wanted here, so they are computed once and the cascade
-    reads them.  ``base_failed`` tells whether a base rule rejects the document,
-    ``rejected_by`` names the first rule of the cascade that does.
+    ``base_failed`` tells whether a base rule rejects the document.  The measures
+    returned are computed for all documents, so rules that need no others come first;
+    the rest of the cascade measures only what it reaches.  ``rejected_by`` names the
+    first rule, in the order in which they are declared, that rejects the document.
+    A null text counts as empty, and repeated rows are judged one by one.
     """
-    order = ordered_by_yield(docs, BASE_RULES + MORE_RULES)
+    rules = BASE_RULES + MORE_RULES
+    order = sorted(ordered_by_yield(docs, rules), key=lambda rule: not set(rule.measures) <= set(REPORTED))
     text = F.coalesce(docs["text"], F.lit(""))
-    measures = lambda words: F.struct(*(_measure(name, text, words).alias(name) for name in MEASURES))
-    measured = docs.select("doc_id", _let(split_words(text), measures).alias("measured")).select("doc_id", "measured.*")
-    base = [rule.condition(F.col) for rule in BASE_RULES]
-    return measured.select(
-        "*", (base[0] | base[1]).alias("base_failed"), first_rejection(order, F.col).alias("rejected_by")
-    ).withColumn("kept", F.col("rejected_by").isNull()).drop("n_lines")
+
+    def judged(words: Column) -> Column:
+        def verdict(known: Column) -> Column:
+            column = lambda name: known[name] if name in REPORTED else _measure(name, text, words)
+            failed = BASE_RULES[0].condition(column) | BASE_RULES[1].condition(column)
+            reason = F.when(first_rejection(order, column).isNotNull(), first_rejection(rules, column))
+            return F.struct(*(known[name].alias(name) for name in REPORTED), failed.alias("base_failed"), reason.alias("rejected_by"))
+
+        return _let(F.struct(*(_measure(name, text, words).alias(name) for name in REPORTED)), verdict)
+
+    told = docs.select("doc_id", _let(split_words(text), judged).alias("told")).select("doc_id", "told.*")
+    return told.select("doc_id", *REPORTED, "base_failed", F.col("rejected_by").isNull().alias("kept"), "rejected_by")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
