@@ -169,9 +169,13 @@ def refresh_categories_on_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_preferred_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Favourites after the feed arrived in two loads, each of which recomputed those of its customers alone."""
     store = open_store(spark, folder, "incremental")
     build.full_build(store)
-    append_plans.incremental_preferred_refresh(store, store.read("rental_appends"))
+    feed = store.read("rental_appends")
+    late = F.coalesce(F.col("rental_date") < F.col("last_update"), F.lit(False))
+    for number, part in enumerate((feed.where(~late), feed.where(late))):
+        append_plans.refresh_on_append(store, part, load_id=f"feed-{number}")
     return store.read("preferred_category")
 
 

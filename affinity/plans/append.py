@@ -21,9 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.operators.labelling import customer_rental_categories
-from affinity.operators.preference import preferred_from_labelled
-from affinity.plans.build import build_labelled_and_preferred, inputs_from_store
+from affinity.plans.labelled import refresh_labelled
 from affinity.plans.store import TableStore, Version
 from affinity.schemas import APPEND_COLUMNS, INPUT_SCHEMAS, RENTAL_COLUMNS
 
@@ -76,29 +74,21 @@ def append_rentals(store: TableStore, appends: DataFrame, meta: dict | None = No
 
 
 def refresh_on_append(store: TableStore, appends: DataFrame, meta: dict | None = None, load_id: str | None = None) -> Version:
-    """Append the batches, then rebuild the labelled rentals and the favourites from all current inputs.
+    """Append the batches and bring the labelled rentals and the favourites up to date with all current inputs.
 
-    The detailed and summary reports are not touched; they stay stale until
-    the next report refresh.  An empty batch still rebuilds both tables, so
-    dimension changes are picked up.  A repeated ``load_id`` changes nothing.
+    Only the new rentals are labelled, unless another input has changed (see
+    ``plans.labelled``).  The detailed and summary reports are not touched; they
+    stay stale until the next report refresh.  An empty batch picks changed inputs
+    up too.  A repeated ``load_id`` changes nothing.
     """
     version = store.latest()
     if is_loaded(version, load_id):
         return version
     path, top = write_appended(store, appends, version)
-    inputs = inputs_from_store(store, version)
-    appended = store.spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(path)
-    inputs = inputs.with_rental(inputs.rental.unionByName(appended))
-    labelled_path, preferred_path = build_labelled_and_preferred(store, inputs)
-    return store.commit(
-        append={"rental": path, APPENDED: path},
-        replace={"customer_rental_categories": labelled_path, "preferred_category": preferred_path},
-        schemas={
-            "customer_rental_categories": store.schema_of(labelled_path),
-            "preferred_category": store.schema_of(preferred_path),
-        },
-        meta=_load_meta(version, top, load_id, meta),
-    )
+    changes = refresh_labelled(store, version, path)
+    changes["append"] = changes.get("append", {}) | {"rental": path, APPENDED: path}
+    changes["meta"] |= _load_meta(version, top, load_id, meta)
+    return store.commit(**changes)
 
 
 def literal_rentals(
@@ -124,33 +114,3 @@ def append_literal_rental(
     new_version = refresh_on_append(store, batch, meta={"literal_batches": batch_id})
     appended = new_version.tables[APPENDED][-1]
     return store.spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(appended)
-
-
-def incremental_preferred_refresh(store: TableStore, appends: DataFrame, load_id: str | None = None) -> Version:
-    """Opt-in cheaper refresh: append the batch's labelled rows and recompute only its customers' favourites.
-
-    Equals :func:`refresh_on_append` while the dimension tables and the old
-    rentals are unchanged.
-    """
-    spark = store.spark
-    version = store.latest()
-    if is_loaded(version, load_id):
-        return version
-    path, top = write_appended(store, appends, version)
-    inputs = inputs_from_store(store, version)
-    appended = spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(path)
-    new_labelled = customer_rental_categories(inputs.with_rental(appended))
-    labelled_part = store.write("customer_rental_categories", new_labelled)
-    labelled_all = store.read("customer_rental_categories", version).unionByName(store.read_path(labelled_part))
-    touched = store.read_path(labelled_part).select("customer_id").distinct()
-    old = store.read("preferred_category", version)
-    recomputed = preferred_from_labelled(labelled_all.join(touched, "customer_id", "left_semi"))
-    preferred = old.join(touched, "customer_id", "left_anti").unionByName(recomputed)
-    preferred_path = store.write("preferred_category", preferred)
-    return store.commit(
-        append={"rental": path, APPENDED: path, "customer_rental_categories": labelled_part},
-        replace={"preferred_category": preferred_path},
-        meta=_load_meta(version, top, load_id, None),
-    )
-
-

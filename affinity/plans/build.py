@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.functions.columns import guard_lengths
-from affinity.operators.labelling import customer_rental_categories
-from affinity.operators.preference import preferred_from_labelled
 from affinity.operators.reports import detailed_report_from_stored, summary_report
 from affinity.plans.store import TableStore, Version
 from affinity.schemas import (
@@ -118,32 +116,17 @@ def create_empty_summary(store: TableStore) -> str:
     return store.write("summary_report", empty)
 
 
-def build_labelled_and_preferred(store: TableStore, inputs: Inputs) -> tuple[str, str]:
-    """Write the labelled rentals from ``inputs``, then the favourites from the written copy."""
-    labelled_path = store.write("customer_rental_categories", customer_rental_categories(inputs))
-    labelled = store.read_path(labelled_path)
-    preferred_path = store.write("preferred_category", preferred_from_labelled(labelled))
-    return labelled_path, preferred_path
-
-
 def full_build(store: TableStore) -> DataFrame:
     """Drop the derived tables, rebuild all four, and return the detailed report as read back."""
-    store.commit(drop=DERIVED_TABLES)
-    inputs = inputs_from_store(store)
-    labelled_path, preferred_path = build_labelled_and_preferred(store, inputs)
-    summary_path = create_empty_summary(store)
-    spark = store.spark
-    detailed = detailed_report_from_stored(store.read_path(labelled_path), store.read_path(preferred_path))
-    detailed_path = store.write("detailed_report", detailed)
-    version = store.commit(
-        replace={
-            "customer_rental_categories": labelled_path,
-            "preferred_category": preferred_path,
-            "summary_report": summary_path,
-            "detailed_report": detailed_path,
-        },
-        schemas={"summary_report": SUMMARY_REPORT_SCHEMA},
+    from affinity.plans.labelled import refresh_labelled
+
+    changes = refresh_labelled(store, store.commit(drop=DERIVED_TABLES))
+    built = changes["replace"]
+    detailed = detailed_report_from_stored(
+        store.read_path(built["customer_rental_categories"]), store.read_path(built["preferred_category"])
     )
+    built |= {"summary_report": create_empty_summary(store), "detailed_report": store.write("detailed_report", detailed)}
+    version = store.commit(**changes, schemas={"summary_report": SUMMARY_REPORT_SCHEMA})
     return store.read("detailed_report", version)
 
 

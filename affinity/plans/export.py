@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from affinity.plans import fs
-from affinity.schemas import FAVOURITE_ALERT_SCHEMA, SUMMARY_REPORT_SCHEMA
+from affinity.schemas import EXPORTED_ALERT_SCHEMA, SUMMARY_REPORT_SCHEMA
 
 COMPLETE_MARKER = "_EXPORT_COMPLETE"
 # Marker the reader substitutes for a quoted empty field, so an empty string
@@ -46,19 +46,23 @@ def read_rows(spark: SparkSession, folder: str, schema: StructType = SUMMARY_REP
     return read_folders(spark, [folder], schema)
 
 
-def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
-    """Read several completed exports of one schema as one DataFrame (one scan over all their files)."""
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType, source: str | None = None) -> DataFrame:
+    """Read several completed exports of one schema as one DataFrame (one scan over all their files).
+
+    ``source`` names a column to add that holds the name of each row's folder.
+    """
     for folder in folders:
         if not fs.exists(spark, f"{folder}/{COMPLETE_MARKER}"):
             raise FileNotFoundError(f"export {folder} is not complete")
+    named = [F.element_at(F.split("_metadata.file_path", "/"), -2).alias(source)] if source else []
     if not folders:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).select("*", *(F.lit("").alias(source) for _ in named))
     raw = _reader(spark, schema).csv(folders)
     return raw.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if f.dataType.simpleString() == "string" else F.col(f.name)
         for f in schema.fields
-    ])
+    ], *named)
 
 
 def export_summary(summary: DataFrame, folder: str) -> str:
@@ -86,7 +90,7 @@ def export_alerts(alerts: DataFrame, root: str, epoch: int) -> str:
     prefix = f"alerts-{epoch:09d}-attempt-"
     used = [n for n in fs.list_names(spark, root) if n.startswith(prefix)]
     attempt = 1 + max((int(n[len(prefix):]) for n in used), default=0)
-    return export_rows(alerts, f"{root}/{_ALERT_FOLDER.format(epoch=epoch, attempt=attempt)}", FAVOURITE_ALERT_SCHEMA)
+    return export_rows(alerts, f"{root}/{_ALERT_FOLDER.format(epoch=epoch, attempt=attempt)}", EXPORTED_ALERT_SCHEMA)
 
 
 def completed_alert_exports(spark: SparkSession, root: str) -> list[str]:
@@ -99,8 +103,14 @@ def completed_alert_exports(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_alert_exports(spark: SparkSession, root: str) -> DataFrame:
-    """All complete alert exports under ``root``, one attempt per micro-batch."""
-    return read_folders(spark, completed_alert_exports(spark, root), FAVOURITE_ALERT_SCHEMA)
+    """The alerts that hold after all complete exports under ``root``, one attempt per micro-batch.
+
+    A later micro-batch may change or withdraw the alert of a batch and customer.
+    """
+    rows = read_folders(spark, completed_alert_exports(spark, root), EXPORTED_ALERT_SCHEMA, source="folder")
+    alert = F.struct(*(field.name for field in EXPORTED_ALERT_SCHEMA))
+    newest = rows.groupBy("batch_id", "customer_id").agg(F.max_by(alert, "folder").alias("alert")).select("alert.*")
+    return newest.where("not withdrawn").drop("withdrawn")
 
 
 def _reader(spark: SparkSession, schema: StructType = SUMMARY_REPORT_SCHEMA):

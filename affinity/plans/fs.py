@@ -67,6 +67,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def state(spark: SparkSession, path: str) -> str:
+    """Bytes, number of files and time of change of a file or folder, to tell whether it was rewritten."""
+    fs, hpath = _fs_and_path(spark, path)
+    content = fs.getContentSummary(hpath)
+    return f"{content.getLength()}:{content.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}"
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
     """(path, modification time, length) of ``path``, or None when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

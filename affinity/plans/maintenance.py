@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from affinity.plans.append import APPENDED
+from affinity.plans.labelled import LABELLED, merged_rentals
 from affinity.plans.store import TableStore, Version
 
 
@@ -14,9 +15,10 @@ def compact_rental_store(store: TableStore) -> Version:
     then stays for its readers and goes with the next run; older ones go now.
     """
     before = store.latest()
-    pieces = [name for name in ("rental", APPENDED) if len(before.tables.get(name, [])) > 1]
+    pieces = [name for name in ("rental", APPENDED, LABELLED) if len(before.tables.get(name, [])) > 1]
     version = before
     if pieces:
-        version = store.commit(replace={name: store.read(name, before).hint("rebalance") for name in pieces})
+        merged = {name: store.write(name, store.read(name, before).hint("rebalance")) for name in pieces}
+        version = store.commit(replace=merged, meta=merged_rentals(store, before, merged["rental"]) if "rental" in merged else None)
     store.remove_versions_before(before.number)
     return version

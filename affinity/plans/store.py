@@ -15,7 +15,8 @@ Layout under the store root::
     versions/<n>.json           manifest of version n (published last)
 
 A table may consist of several data folders (the rental table grows by one
-folder per appended batch group), read together in one scan.  The manifest
+folder per appended batch group), read together in one scan.  Of a table with a
+key, later folders hold changed rows: readers get the newest row of each key.  The manifest
 also records the largest rental id, and per stream the last processed
 micro-batch, so replays are recognised.
 
@@ -27,8 +28,10 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.plans import fs
@@ -44,17 +47,18 @@ class Version:
     tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     meta: dict = field(default_factory=dict)
+    keys: dict[str, str] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(
-            {"number": self.number, "tables": self.tables, "schemas": self.schemas, "meta": self.meta},
+            {"number": self.number, "tables": self.tables, "schemas": self.schemas, "meta": self.meta, "keys": self.keys},
             sort_keys=True,
         )
 
     @staticmethod
     def from_json(text: str) -> "Version":
         raw = json.loads(text)
-        return Version(raw["number"], raw["tables"], raw.get("schemas", {}), raw.get("meta", {}))
+        return Version(raw["number"], raw["tables"], raw.get("schemas", {}), raw.get("meta", {}), raw.get("keys", {}))
 
 
 class TableStore:
@@ -141,26 +145,39 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        if table not in version.keys or len(paths) == 1:
+            return reader.parquet(*paths)
+        rows = reduce(DataFrame.unionByName, (reader.parquet(path).withColumn("_piece", F.lit(k)) for k, path in enumerate(paths)))
+        row = F.struct(*(name for name in rows.columns if name != "_piece"))
+        return rows.groupBy(version.keys[table]).agg(F.max_by(row, "_piece").alias("_row")).select("_row.*")
 
-    def commit(
+    def commit(self, **changes) -> Version:
+        """Publish the newest version with ``changes`` (see :meth:`staged`) as a new one.
+
+        Nothing is visible until the manifest is published, which happens only
+        after every write succeeded.
+        """
+        return self.publish(self.staged(self.latest(), **changes))
+
+    def staged(
         self,
+        base: Version,
         replace: dict[str, DataFrame | str | list[str]] | None = None,
         append: dict[str, str] | None = None,
+        update: dict[str, tuple[str, str]] | None = None,
         drop: list[str] | tuple[str, ...] = (),
         meta: dict | None = None,
         schemas: dict[str, T.StructType] | None = None,
     ) -> Version:
-        """Publish a new version derived from the newest one.
+        """``base`` with changes, readable like any version but not published.
 
         ``replace`` maps a table to a DataFrame (written now) or to an already
         written path; ``append`` adds already written folders to a table;
-        ``drop`` removes tables.  Nothing is visible until the manifest is
-        published, which happens only after every write succeeded.
+        ``update`` maps a table to its key column and a written folder of changed
+        rows; ``drop`` removes tables.
         """
-        base = self.latest()
         tables = {k: list(v) for k, v in base.tables.items()}
-        table_schemas = dict(base.schemas)
+        table_schemas, keys = dict(base.schemas), dict(base.keys)
         for name in drop:
             tables.pop(name, None)
             table_schemas.pop(name, None)
@@ -173,8 +190,11 @@ class TableStore:
             tables[name] = list(value) if isinstance(value, list) else [value]
         for name, path in (append or {}).items():
             tables.setdefault(name, []).append(path)
+        for name, (key, path) in (update or {}).items():
+            tables[name].append(path)
+            keys[name] = key
         for name, schema in (schemas or {}).items():
             table_schemas[name] = schema.json()
         new_meta = dict(base.meta)
         new_meta.update(meta or {})
-        return self.publish(Version(0, tables, table_schemas, new_meta))
+        return Version(0, tables, table_schemas, new_meta, keys)

@@ -40,66 +40,37 @@ INT32_MAX = 2147483647
 INT32_MIN = -2147483648
 
 
-_SIMPLE_TYPES = {
-    "BIGINT": T.LongType(),
-    "INT": T.IntegerType(),
-    "STRING": T.StringType(),
-    "DATE": T.DateType(),
-    "TIMESTAMP_NTZ": T.TimestampNTZType(),
-    "DOUBLE": T.DoubleType(),
-    "BOOLEAN": T.BooleanType(),
-}
+BIGINT, INT, STRING, DATE, TIMESTAMP = T.LongType(), T.IntegerType(), T.StringType(), T.DateType(), T.TimestampNTZType()
 
 
-def _type(spec: str) -> T.DataType:
-    spec = spec.strip().upper()
-    if spec.startswith("DECIMAL("):
-        precision, scale = spec[len("DECIMAL("):-1].split(",")
-        return T.DecimalType(int(precision), int(scale))
-    if spec.startswith("ARRAY<"):
-        return T.ArrayType(_type(spec[len("ARRAY<"):-1]))
-    return _SIMPLE_TYPES[spec]
-
-
-def _struct(spec: str) -> T.StructType:
-    """Schema from ``"name TYPE, ..."`` text, all fields nullable (no session needed)."""
-    fields, depth, current = [], 0, ""
-    for ch in spec + ",":
-        if ch in "(<":
-            depth += 1
-        elif ch in ")>":
-            depth -= 1
-        if ch == "," and depth == 0:
-            name, typ = current.strip().split(" ", 1)
-            fields.append(T.StructField(name, _type(typ), True))
-            current = ""
-        else:
-            current += ch
-    return T.StructType(fields)
+def _columns(**types: T.DataType) -> T.StructType:
+    """A schema whose columns may all be NULL."""
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
 # Input tables, as read.  All fields nullable; ids are 64-bit.
 INPUT_SCHEMAS: dict[str, T.StructType] = {
-    "rental": _struct(
-        "rental_id BIGINT, rental_date TIMESTAMP_NTZ, inventory_id BIGINT, customer_id BIGINT, "
-        "return_date TIMESTAMP_NTZ, staff_id INT, last_update TIMESTAMP_NTZ"
+    "rental": _columns(
+        rental_id=BIGINT, rental_date=TIMESTAMP, inventory_id=BIGINT, customer_id=BIGINT,
+        return_date=TIMESTAMP, staff_id=INT, last_update=TIMESTAMP
     ),
-    "rental_appends": _struct(
-        "batch_id BIGINT, rental_date TIMESTAMP_NTZ, inventory_id BIGINT, customer_id BIGINT, "
-        "return_date TIMESTAMP_NTZ, staff_id INT, last_update TIMESTAMP_NTZ"
+    "rental_appends": _columns(
+        batch_id=BIGINT, rental_date=TIMESTAMP, inventory_id=BIGINT, customer_id=BIGINT,
+        return_date=TIMESTAMP, staff_id=INT, last_update=TIMESTAMP
     ),
-    "patron": _struct(
-        "customer_id BIGINT, store_id INT, first_name STRING, last_name STRING, email STRING, "
-        "active INT, create_date DATE, last_update TIMESTAMP_NTZ"
+    "patron": _columns(
+        customer_id=BIGINT, store_id=INT, first_name=STRING, last_name=STRING, email=STRING,
+        active=INT, create_date=DATE, last_update=TIMESTAMP
     ),
-    "inventory": _struct("inventory_id BIGINT, film_id BIGINT, store_id INT, last_update TIMESTAMP_NTZ"),
-    "film": _struct(
-        "film_id BIGINT, title STRING, description STRING, release_year INT, language_id INT, "
-        "rental_duration INT, rental_rate DECIMAL(4,2), length INT, replacement_cost DECIMAL(5,2), "
-        "rating STRING, special_features ARRAY<STRING>, last_update TIMESTAMP_NTZ"
+    "inventory": _columns(inventory_id=BIGINT, film_id=BIGINT, store_id=INT, last_update=TIMESTAMP),
+    "film": _columns(
+        film_id=BIGINT, title=STRING, description=STRING, release_year=INT, language_id=INT,
+        rental_duration=INT, rental_rate=T.DecimalType(4, 2), length=INT,
+        replacement_cost=T.DecimalType(5, 2), rating=STRING, special_features=T.ArrayType(STRING),
+        last_update=TIMESTAMP
     ),
-    "film_category": _struct("film_id BIGINT, category_id INT, last_update TIMESTAMP_NTZ"),
-    "category": _struct("category_id INT, name STRING, last_update TIMESTAMP_NTZ"),
+    "film_category": _columns(film_id=BIGINT, category_id=INT, last_update=TIMESTAMP),
+    "category": _columns(category_id=INT, name=STRING, last_update=TIMESTAMP),
 }
 
 # Order in which the input tables are listed.
@@ -117,21 +88,22 @@ RENTAL_COLUMNS: list[str] = [f.name for f in INPUT_SCHEMAS["rental"].fields]
 APPEND_COLUMNS: list[str] = [f.name for f in INPUT_SCHEMAS["rental_appends"].fields]
 
 # Derived tables.
-LABELLED_RENTALS_SCHEMA = _struct(
-    "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, name STRING, active INT"
+LABELLED_RENTALS_SCHEMA = _columns(
+    customer_id=BIGINT, first_name=STRING, last_name=STRING, email=STRING, name=STRING, active=INT
 )
-PREFERRED_SCHEMA = _struct("customer_id BIGINT, mode STRING")
-DETAILED_REPORT_SCHEMA = _struct(
-    "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, status INT, "
-    + ", ".join(f"{c} INT" for c in LABEL_COLUMNS)
-    + ", total_rentals INT, preferred_film_category STRING"
+PREFERRED_SCHEMA = _columns(customer_id=BIGINT, mode=STRING)
+DETAILED_REPORT_SCHEMA = _columns(
+    customer_id=BIGINT, first_name=STRING, last_name=STRING, email=STRING, status=INT,
+    **dict.fromkeys(LABEL_COLUMNS, INT), total_rentals=INT, preferred_film_category=STRING
 )
-SUMMARY_REPORT_SCHEMA = _struct(
-    "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, "
-    "preferred_category STRING, status STRING"
+SUMMARY_REPORT_SCHEMA = _columns(
+    customer_id=BIGINT, first_name=STRING, last_name=STRING, email=STRING, preferred_category=STRING, status=STRING
 )
 # One row per (insert batch, customer) whose favourite the batch changes.
-FAVOURITE_ALERT_SCHEMA = _struct("batch_id BIGINT, customer_id BIGINT, old_favourite STRING, new_favourite STRING")
+FAVOURITE_ALERT_SCHEMA = _columns(batch_id=BIGINT, customer_id=BIGINT, old_favourite=STRING, new_favourite=STRING)
+
+# The same as handed to the mailing system, where a later row of a batch and customer replaces an earlier one.
+EXPORTED_ALERT_SCHEMA = T.StructType([*FAVOURITE_ALERT_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())])
 
 DERIVED_TABLES: list[str] = [
     "customer_rental_categories",

@@ -1,8 +1,8 @@
 """Keep the derived tables current while insert batches stream in.
 
 Each micro-batch is handled by ``foreachBatch``: its rows are appended to
-the rental table with fresh ids, the requested derived tables are rebuilt
-over all current inputs, and everything is published as one store version
+the rental table with fresh ids, the requested derived tables are brought up
+to date with all current inputs, and everything is published as one store version
 that also records the micro-batch id.  ``foreachBatch`` is at-least-once;
 a micro-batch replayed after a restart finds its id already published and
 is skipped, so no batch is appended twice, while a batch that the feed
@@ -21,10 +21,11 @@ from affinity.operators.changes import batch_label_counts, favourite_changes_per
 from affinity.operators.preference import label_counts
 from affinity.operators.reports import detailed_report_from_stored, summary_report
 from affinity.plans.append import APPENDED, write_appended
-from affinity.plans.build import build_labelled_and_preferred, inputs_from_store, write_kept_summary
+from affinity.plans.build import inputs_from_store, write_kept_summary
 from affinity.plans.export import export_alerts
+from affinity.plans.labelled import LABELLED, PREFERRED, refresh_labelled
 from affinity.plans.store import TableStore, Version
-from affinity.schemas import FAVOURITE_ALERT_SCHEMA, INPUT_SCHEMAS, SUMMARY_REPORT_SCHEMA
+from affinity.schemas import FAVOURITE_ALERT_SCHEMA, SUMMARY_REPORT_SCHEMA
 from affinity.streaming.feed import read_feed, run_to_end
 
 
@@ -44,31 +45,22 @@ def _stream_meta(version: Version, stream: str, epoch: int, **extra) -> dict:
 
 
 def refresh_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str, reports: bool) -> None:
-    """Append one micro-batch and rebuild the derived tables; skip if already published."""
+    """Append one micro-batch and bring the derived tables up to date; skip if already published."""
     version = store.latest()
     if last_epoch(version, stream) >= epoch:
         return
-    spark = store.spark
     path, top = write_appended(store, batch, version)
-    inputs = inputs_from_store(store, version)
-    appended = spark.read.schema(INPUT_SCHEMAS["rental"]).parquet(path)
-    inputs = inputs.with_rental(inputs.rental.unionByName(appended))
-    labelled_path, preferred_path = build_labelled_and_preferred(store, inputs)
-    replace = {"customer_rental_categories": labelled_path, "preferred_category": preferred_path}
-    meta = _stream_meta(version, stream, epoch, max_rental_id=top)
-    schemas = {
-        "customer_rental_categories": store.schema_of(labelled_path),
-        "preferred_category": store.schema_of(preferred_path),
-    }
+    changes = refresh_labelled(store, version, path)
+    changes["append"] = changes.get("append", {}) | {"rental": path, APPENDED: path}
+    changes["meta"] |= _stream_meta(version, stream, epoch, max_rental_id=top)
     if reports:
-        detailed = detailed_report_from_stored(store.read_path(labelled_path), store.read_path(preferred_path))
-        detailed_path = store.write("detailed_report", detailed)
-        replace["detailed_report"] = detailed_path
-        schemas["detailed_report"] = store.schema_of(detailed_path)
-        written = write_kept_summary(store, summary_report(store.read_path(detailed_path)))
-        replace |= written
-        schemas |= {"summary_report": SUMMARY_REPORT_SCHEMA, "summary_quarantine": store.schema_of(written["summary_quarantine"])}
-    store.commit(append={"rental": path, APPENDED: path}, replace=replace, schemas=schemas, meta=meta)
+        current = store.staged(version, **changes)
+        detailed = detailed_report_from_stored(*(store.read(name, current) for name in (LABELLED, PREFERRED)))
+        written = {"detailed_report": store.write("detailed_report", detailed)}
+        written |= write_kept_summary(store, summary_report(store.read_path(written["detailed_report"])))
+        changes["replace"] |= written
+        changes["schemas"] = {"summary_report": SUMMARY_REPORT_SCHEMA}
+    store.commit(**changes)
 
 
 def stream_rental_refresh(
@@ -81,7 +73,7 @@ def stream_rental_refresh(
     on_batch: Callable[[int], None] | None = None,
     processing_time: str | None = None,
 ):
-    """Consume the feed; after each micro-batch rebuild the labelled rentals and favourites (and reports).
+    """Consume the feed; after each micro-batch bring the labelled rentals and favourites up to date (and rebuild the reports).
 
     Runs to the end of the available feed, or keeps running when
     ``processing_time`` is given (the started query is returned).
@@ -109,8 +101,8 @@ def change_feed_batch(
     So the alerts do not depend on how the feed is cut into micro-batches.  The
     feed is taken to be the store's only source of new rentals meanwhile.
 
-    With ``export_root`` new and changed alerts are also written there as
-    delimited text with a completion marker, before the store version that
+    With ``export_root`` new, changed and withdrawn alerts are also written there
+    as delimited text with a completion marker, before the store version that
     records the micro-batch is published.
     """
     version = store.latest()
@@ -137,13 +129,16 @@ def change_feed_batch(
     alerts_path = store.write(
         ALERTS, favourite_changes_per_batch(so_far, of_reached(counts.where(F.col("batch_id") >= F.lit(first))))
     )
-    alerts = exported = store.read_path(alerts_path)
+    alerts = store.read_path(alerts_path)
+    exported = alerts.withColumn("withdrawn", F.lit(False))
     newest = version.meta.get("newest_batch")
     if first is not None and newest is not None and first <= newest:
         known = store.read(ALERTS, version)
-        exported = alerts.exceptAll(known)
         replaced = F.col("batch_id") >= first
         kept = known.where(~replaced).unionByName(known.where(replaced).join(customers, "customer_id", "left_anti"))
+        former = of_reached(known.where(replaced))
+        gone = former.join(alerts, ["batch_id", "customer_id"], "left_anti").withColumn("withdrawn", F.lit(True))
+        exported = alerts.exceptAll(known).withColumn("withdrawn", F.lit(False)).unionByName(gone)
         replace[ALERTS] = store.write(ALERTS, kept.select(*alerts.columns).unionByName(alerts))
     else:
         append[ALERTS] = alerts_path

@@ -162,13 +162,16 @@ def test_replayed_alert_export_is_read_once(spark):
     alerts = spark.createDataFrame(
         [(1, 10, None, "Drama"), (1, 11, "", " Comedy "), (2, 10, "Drama", "Action")], FAVOURITE_ALERT_SCHEMA
     )
-    first = export.export_alerts(alerts, root, 0)
-    replay = export.export_alerts(alerts, root, 0)
+    marked = alerts.withColumn("withdrawn", F.lit(False))
+    first = export.export_alerts(marked, root, 0)
+    replay = export.export_alerts(marked, root, 0)
     assert first != replay
-    export.export_alerts(alerts.where("batch_id = 2"), root, 1)
+    export.export_alerts(marked.where("batch_id = 2"), root, 1)
     assert export.completed_alert_exports(spark, root) == [first, f"{root}/alerts-000000001-attempt-001"]
     got = rows(export.read_alert_exports(spark, root))
-    assert got == rows(alerts.unionByName(alerts.where("batch_id = 2")))
+    assert got == rows(alerts)
+    export.export_alerts(marked.where("customer_id = 11").withColumn("withdrawn", F.lit(True)), root, 2)
+    assert rows(export.read_alert_exports(spark, root)) == rows(alerts.where("customer_id <> 11"))
     assert rows(export.read_alert_exports(spark, root + "-none")) == []
 
 
@@ -199,7 +202,9 @@ def test_alerts_do_not_depend_on_how_the_feed_is_cut(spark, setting):
     stamped = lambda part: spark.createDataFrame(
         [(b, T0, inv, cust, None, 1, T0) for b, cust, inv in part], INPUT_SCHEMAS["rental_appends"]
     )
+    exports = tempfile.mkdtemp(prefix="run-exports-", dir="/tmp") + "/alerts"
     # Batch 3 comes in two deliveries, with batch 4 before the second, and batch 1 comes last.
     for epoch, part in enumerate([FEED[2:7], FEED[10:], [], FEED[7:10], FEED[:2]]):
-        refresh.change_feed_batch(store, stamped(part), epoch, "alerts")
+        refresh.change_feed_batch(store, stamped(part), epoch, "alerts", exports)
     assert rows(store.read("favourite_alerts")) == brute_force_changes(spark, inputs)
+    assert rows(export.read_alert_exports(spark, exports)) == brute_force_changes(spark, inputs)
