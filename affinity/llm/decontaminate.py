@@ -8,30 +8,36 @@ the document, unless plain words alone cover most of the question.  Chance match
 templates fail that check or cover too little.
 
 A question counts if the matching stretches together cover enough of it, also when
-new values of another length shift them, or if a long stretch is copied verbatim.
+new values of another length shift them, or if a long stretch is copied verbatim.  Words
+are also looked up as they are, without case, since a copy in lower case has no names.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from affinity.llm.texts import WordHashes, batches_of, documents_of, read_table, window_hashes
+from affinity.llm.texts import WordHashes, batches_of, documents_of, read_table, window_hashes, written
 
 WINDOW_WORDS = 8
 LEAST_COVERED = 0.5
 VERBATIM_WORDS = 13
 PLAIN_COVERED = 0.75
-BLOCK_CHARACTERS = 8_000_000
+#: An item is found by no fewer words that stand for themselves.
+LEAST_PLAIN = 8
+LEAST_LINE = 4
 REMEMBERED_TEMPLATES = 300_000
+REMEMBERED_ITEMS = 10_000
+ITEMS_AT_ONCE = 1000
+MARK_BITS = 22
 
 UNITS = frozenset(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
@@ -109,56 +115,82 @@ def _merged(tokens: _Tokens) -> _Tokens:
     return _Tokens(hashes[first], np.where(hashes[first] <= 3, values | np.uint64(1), np.uint64(0)), np.append(first, len(hashes)))
 
 
-class _Index:
-    """Windows of the items' template words, looked up by hash.  Items shorter than ``least`` are left to other indexes."""
-
-    def __init__(self, items: list[_Tokens], least: int):
-        self.items = items
-        self._places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for k, item in enumerate(items):
-            length = min(WINDOW_WORDS, len(item.hashes))
-            for at, value in enumerate(window_hashes(item.hashes, length).tolist() if length >= least else []):
-                self._places[length][value].append((k, at))
-        self._known = {length: np.array(sorted(places), np.uint64) for length, places in self._places.items()}
-        self._marks = {}
-        for length, known in self._known.items():
-            self._marks[length] = marks = np.zeros(1 << 20, bool)
-            marks[known >> np.uint64(44)] = True
-
-    def starts(self, hashes: np.ndarray) -> dict[int, list[int]]:
-        """Where each item would begin in a text, by the windows they share; before the text if below 0."""
-        starts: dict[int, set[int]] = defaultdict(set)
-        for length, places in self._places.items():
-            windows = window_hashes(hashes, length)
-            likely = np.flatnonzero(self._marks[length][windows >> np.uint64(44)])
-            known, held = self._known[length], windows[likely]
-            likely = likely[known[np.searchsorted(known, held).clip(max=len(known) - 1)] == held]
-            for at in likely.tolist():
-                for k, inside in places[int(windows[at])]:
-                    starts[k].add(at - inside)
-        return {k: sorted(found) for k, found in starts.items()}
-
-
-class Questions:
-    """A block of benchmark items, to be found in texts."""
-
-    def __init__(self, items: list[tuple[int, str]]):
+def _views(words: np.ndarray) -> tuple[_Tokens, _Tokens, _Tokens]:
+    """A text's words as templates, as templates with merged placeholders, and as they are but for their case.
+
+    Even then numbers do not count as words that stand for themselves: lists of them are alike by chance.
+    """
+    single, plain = _single(words), words & ~_KINDS
+    values = np.where((words & _IS_NUMBER) != 0, plain | np.uint64(1), np.uint64(0))
+    return single, _merged(single), _Tokens(plain, values, np.arange(len(words) + 1))
+
+
+def _telling(item: tuple[_Tokens, _Tokens, _Tokens]) -> bool:
+    """Whether an item has enough plain words to be found inside a text."""
+    return int((item[2].values == 0).sum()) >= LEAST_PLAIN
+
+
+def _whole(words: np.ndarray) -> int:
+    """Hash of a whole line or text; those too short to be told as a line only match whole texts."""
+    value = int(window_hashes(words & ~_KINDS, len(words))[0])
+    return value if len(words) >= LEAST_LINE else value ^ 1
+
+
+def _lines(text: bytes, known: _Words) -> Iterator[tuple[int, int, int]]:
+    """Hash, first word and words of each line with enough words, and of the text if it has fewer."""
+    at = 0
+    for line in text.split(b"\n"):
+        words = known.of_text(line)
+        if len(words) >= LEAST_LINE:
+            yield _whole(words), at, len(words)
+        at += len(words)
+    if 0 < at < LEAST_LINE:
+        yield _whole(known.of_text(text)), 0, at
+
+
+def _windows(views: tuple[_Tokens, _Tokens, _Tokens]) -> list[np.ndarray]:
+    return [window_hashes(view.hashes, WINDOW_WORDS) for view in views]
+
+
+class Finder:
+    """Finds given items in a text; remembers the items met so far, up to a fixed number."""
+
+    def __init__(self):
         self._words = _Words()
-        self._ids = [item_id for item_id, _ in items]
-        single = [_single(self._words.of_text(text.encode())) for _, text in items]
-        self._single, self._merged = _Index(single, 1), _Index([_merged(item) for item in single], WINDOW_WORDS)
-
-    def found_in(self, text: bytes) -> list[tuple[int, int, int, float]]:
-        """``(item_id, first word, words covered, share of the item covered)`` for each question in a text."""
-        tokens = _single(self._words.of_text(text))
-        best: dict[int, tuple[int, int, int, float]] = {}
-        for index, theirs in ((self._single, tokens), (self._merged, _merged(tokens))):
-            for k, starts in index.starts(theirs.hashes).items():
-                for first, covered in _hits(index.items[k], theirs, starts):
-                    item_id = self._ids[k]
-                    if item_id not in best or best[item_id][2] < covered:
-                        best[item_id] = (item_id, first, covered, covered / int(index.items[k].bounds[-1]))
-        return list(best.values())
+        self._items: dict[str, tuple] = {}
+
+    def _item(self, text: str) -> tuple[np.ndarray, tuple[_Tokens, _Tokens, _Tokens], list[np.ndarray]]:
+        if text not in self._items:
+            if len(self._items) >= REMEMBERED_ITEMS:
+                self._items.clear()
+            words = self._words.of_text(text.encode())
+            self._items[text] = words, (views := _views(words)), _windows(views)
+        return self._items[text]
+
+    def found_in(self, text: bytes, items: list[tuple[int | None, str]]) -> Iterator[tuple[int | None, int, int, float]]:
+        """``(item_id, first word, words covered, share of the item covered)`` for each of ``items`` in a text."""
+        views = _views(self._words.of_text(text))
+        windows, lines = _windows(views), None
+        for item_id, item in items:
+            words, own, wanted = self._item(item)
+            best = None
+            if not len(words):
+                continue
+            if not _telling(own):
+                lines = list(_lines(text, self._words)) if lines is None else lines
+                best = next(((at, size) for value, at, size in lines if value == _whole(words)), None)
+            else:
+                for mine, theirs, inside, known in zip(own, views, wanted, windows):
+                    for hit in _hits(mine, theirs, _starts(inside, known)):
+                        best = max(best or hit, hit, key=lambda found: found[1])
+            if best:
+                yield item_id, *best, best[1] / len(words)
+
+
+def _starts(item: np.ndarray, text: np.ndarray) -> list[int]:
+    """Where an item would begin in a text, by the windows they share; before the text if below 0."""
+    shared = np.flatnonzero(np.isin(text, item))
+    return sorted({at - inside for at in shared.tolist() for inside in np.flatnonzero(item == text[at]).tolist()})
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -178,6 +210,8 @@ def _hits(item: _Tokens, text: _Tokens, starts: list[int]) -> Iterator[tuple[int
         copied = _runs(same & (item.values[mine] == text.values[theirs]))
         verbatim = int((item.bounds[a + copied[:, 1]] - item.bounds[a + copied[:, 0]]).max(initial=0))
         plain = int(sizes[mine][same & (item.values[mine] == 0)].sum())
+        if plain < LEAST_PLAIN:
+            continue
         long = [(a + low, a + high) for low, high in _runs(same).tolist() if high - low >= min(WINDOW_WORDS, len(item.hashes))]
         stretches = [(start + low, low, high) for low, high in long]
         enough = covered / total >= LEAST_COVERED and (plain / total >= PLAIN_COVERED or _agree(*_slots(item, text, stretches)))
@@ -187,7 +221,7 @@ def _hits(item: _Tokens, text: _Tokens, starts: list[int]) -> Iterator[tuple[int
     if len(starts) > 1 and (chain := _chained(item, sorted(pieces))):
         covered = sum(int(item.bounds[high] - item.bounds[low]) for _, low, high in chain)
         plain = sum(int(sizes[low:high][item.values[low:high] == 0].sum()) for _, low, high in chain)
-        if covered / total >= LEAST_COVERED and (plain / total >= PLAIN_COVERED or _agree(*_slots(item, text, chain))):
+        if plain >= LEAST_PLAIN and covered / total >= LEAST_COVERED and (plain / total >= PLAIN_COVERED or _agree(*_slots(item, text, chain))):
             yield int(text.bounds[chain[0][0]]), covered
 
 
@@ -241,47 +275,95 @@ def _agree(hashes: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> bool:
     return 2 * kept >= pairs.total()
 
 
-_FOUND = pa.schema(
-    [("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("words", pa.int64()), ("share", pa.float64())]
-)
+_ITEM_WINDOWS = pa.schema([("item_id", pa.int64()), ("item", pa.string()), ("short", pa.bool_()), ("window", pa.int64())])
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, first_word, words, share)`` for each question found in a document.
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = _Words()
 
-    The benchmark is sent to the executors in blocks of at most
-    :data:`BLOCK_CHARACTERS` characters (or one item), each held against every
-    document, so neither side needs to fit in memory.  Items without words match
-    nothing.  An empty benchmark or no documents give no rows.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    found = spark.createDataFrame([], "doc_id bigint, item_id bigint, first_word bigint, words bigint, share double")
-    for block in _blocks(benchmark):
-        found = found.unionByName(_found_in_block(texts, block))
-    return found
+    def rows():
+        for item_id, text in documents_of(batches):
+            words = known.of_text(text)
+            if len(words):
+                telling = _telling(views := _views(words))
+                windows = np.unique(np.concatenate(_windows(views))) if telling else np.array([_whole(words)], np.uint64)
+                for window in windows.view(np.int64).tolist():
+                    yield item_id, text.decode(), not telling, window
 
+    return batches_of(rows(), _ITEM_WINDOWS)
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    block, size = [], 0
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        if block and size + len(row.text) > BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-        block.append((row.item_id, row.text))
-        size += len(row.text)
-    if block:
-        yield block
 
+def _document_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(row, window)`` of the documents' windows that the items may have.
 
-def _found_in_block(texts: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+    The items' windows are told by a table of 2 ** :data:`MARK_BITS` bits; a window whose bit
+    is set may still be none of theirs.
+    """
+    bit = F.expr(f"shiftrightunsigned(window, {64 - MARK_BITS})")
+    marked, short = (windows.where(side).select(bit.alias("bit")).distinct().toPandas()["bit"] for side in ("not short", "short"))
+    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy(np.int64) for column in (marked, short)])
+    schema = pa.schema([("row", pa.int64()), ("window", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        questions = Questions(shared.value)
-        return batches_of(((doc_id, *hit) for doc_id, text in documents_of(batches) for hit in questions.found_in(text)), _FOUND)
+        known, marks = _Words(), [np.zeros(1 << MARK_BITS, bool), np.zeros(1 << MARK_BITS, bool)]
+        for table, bits in zip(marks, shared.value):
+            table[bits] = True
+        some_short, shift = bool(len(shared.value[1])), np.uint64(64 - MARK_BITS)
+        for batch in batches:
+            found, sizes = [], []
+            for _, text in documents_of([batch]):
+                windows = np.concatenate(_windows(_views(known.of_text(text))))
+                windows = windows[marks[0][windows >> shift]]
+                if some_short:
+                    lines = np.array([value for value, _, _ in _lines(text, known)], np.uint64)
+                    windows = np.concatenate([windows, lines[marks[1][lines >> shift]]])
+                found.append(np.unique(windows))
+                sizes.append(len(found[-1]))
+            if any(sizes):
+                columns = [np.repeat(batch.column(0).to_numpy(), sizes), np.concatenate(found).view(np.int64)]
+                yield pa.record_batch([pa.array(column) for column in columns], schema=schema)
+
+    return docs.select("row", "text").mapInArrow(rows, "row bigint, window bigint")
+
+
+_FOUND = pa.schema(
+    [("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("words", pa.int64()), ("share", pa.float64())]
+)
+
 
-    return texts.mapInArrow(rows, "doc_id bigint, item_id bigint, first_word bigint, words bigint, share double")
+def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`_FOUND` from ``(doc_id, text, items)``."""
+    finder = Finder()
+
+    def rows():
+        for batch in batches:
+            for (doc_id, text), items in zip(documents_of([batch]), batch.column(2), strict=True):
+                held = [(item["item_id"], item["item"]) for item in items.as_py()]
+                for hit in finder.found_in(text, held):
+                    yield doc_id, *hit
+
+    return batches_of(rows(), _FOUND)
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, first_word, words, share)`` for each question found in a document.
+
+    Windows of both tables are joined by hash, and the pairs of document and item that
+    meet are checked word by word.  Items with fewer than :data:`LEAST_PLAIN` plain words
+    are found only as a whole line, and those of fewer than :data:`LEAST_LINE` words only
+    as a whole document: inside a text they would tell nothing.  Null texts and items
+    without words match nothing.  Each repeated row of ``docs`` gives rows of its own,
+    repeated rows of ``benchmark`` count once.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    windows = written(items.mapInArrow(_item_windows, "item_id bigint, item string, short boolean, window bigint"), "item-windows")
+    met = written(_document_windows(texts, windows).join(windows, "window").select("row", "item_id", "item").distinct(), "met-items")
+    # A text that holds a great part of the benchmark is checked in several parts.
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.count("*").over(Window.partitionBy("row")) / ITEMS_AT_ONCE))
+    lists = met.withColumn("part", part).groupBy("row", "part").agg(F.collect_list(F.struct("item_id", "item")).alias("items"))
+    pairs = texts.join(lists, "row").select("doc_id", "text", "items")
+    return pairs.mapInArrow(_checked, "doc_id bigint, item_id bigint, first_word bigint, words bigint, share double")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Benchmark questions planted in documents, also with other numbers and names.  All questions are made up."""
 
+import random
+
 from affinity.llm import decontaminate
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose
 
@@ -63,11 +65,41 @@ def test_clean_documents_stay_with_their_columns(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([*(i for i, _ in ODD_TEXTS), None], key=str)
 
 
-def test_blocks_give_the_same_result(spark, monkeypatch):
-    texts = [(101, QUESTIONS[0][1]), (102, CHANGED), (103, QUESTIONS[1][1])]
-    whole = found(spark, texts)
-    monkeypatch.setattr(decontaminate, "BLOCK_CHARACTERS", 50)
-    assert found(spark, texts) == whole
+def test_short_items_leave_ordinary_documents_alone(spark):
+    items = [(1, "42"), (2, "Yes"), (3, "Sort these numbers: 5 3 9 1 7 2 8 6 4 12 11 10"), (4, "What is the capital of Sweden?")]
+    numbers = " ".join(str(k * 7 % 100) for k in range(60))
+    texts = [
+        (101, f"{prose(80, 1)} Yes 42 {numbers} {prose(20, 2)}"),
+        (102, f"Yes\n42\n{prose(60, 3)}"),
+        (103, " ".join(map(str, range(1, 40)))),
+        (104, f"{prose(20, 4)} what is the capital of Norway? {prose(20, 5)}"),
+        (105, f"{prose(20, 6)}\n what is the Capital of Sweden \n{prose(20, 7)}"),
+        (106, f"Sort these numbers: 5 3 9 1 7 2 8 6 4 12 11 10\n{prose(20, 8)}"),
+        (107, " yes! "),
+    ]
+    assert found(spark, texts + ODD_TEXTS, items) == {(105, 4), (106, 3), (107, 2)}
+
+
+def test_a_lower_cased_question_full_of_names_is_found(spark):
+    names = "Anna Berg, Carl Dahl, Eva Falk, Gustav Holm, Ida Jansson, Karl Lind, Maria Nord and Olof Palm meet. Who sits beside Eva Falk?"
+    texts = [(101, f"{prose(50, 1)} {names.lower()} {prose(50, 2)}"), (102, f"{prose(50, 1)} {names.upper()}"), (103, prose(90, 3))]
+    assert found(spark, texts, [(1, names)]) == {(101, 1), (102, 1)}
+
+
+def test_joined_windows_find_what_a_comparison_of_all_pairs_finds(spark, data_dir):
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").collect()] + QUESTIONS
+    draw = random.Random(5)
+    texts = list(ODD_TEXTS)
+    for k in range(150):
+        words = draw.choice(items)[1] or "empty"
+        words = words.split(" ")
+        low = draw.randrange(len(words))
+        part = [draw.choice([word, word, word, word, word, "17", "Nora", word.lower()]) for word in words[low : low + draw.randint(5, 60)]]
+        texts.append((1000 + k, f"{prose(20, k)}{draw.choice([' ', chr(10)])}{' '.join(part)} {prose(15, k + 500)}"))
+    finder, wanted = decontaminate.Finder(), [(i, t) for i, t in items if t]
+    expected = {(doc_id, hit[0]) for doc_id, text in texts for hit in finder.found_in((text or "").encode(), wanted)}
+    assert len(expected) > 20
+    assert found(spark, texts, items) == expected
 
 
 def test_empty_tables(spark):
