@@ -74,7 +74,7 @@ def fold_text(text: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def fold_label_udf(names: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_text` for category labels."""
+    """Vectorised :func:`fold_text`."""
     return names.map(fold_text, na_action="ignore")
 
 

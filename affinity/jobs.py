@@ -13,9 +13,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.operators import analysis, audits, changes, checks, engagement, labelling, preference, reports
+from affinity.operators import (
+    analysis,
+    audits,
+    changes,
+    checks,
+    demand,
+    duplicates,
+    engagement,
+    labelling,
+    preference,
+    reach,
+    reports,
+    stock,
+)
 from affinity.plans import append as append_plans
 from affinity.plans import build, export, maintenance, quality
+from affinity.plans import reach as reach_plans
 from affinity.plans.store import TableStore
 from affinity.session import new_work_dir
 from affinity.sources.inputs import input_row_counts, load_inputs, table_path
@@ -486,6 +500,36 @@ def unseen_favourite_films(spark, folder, k: int = 5):
 # -- models ---------------------------------------------------------------------------------
 
 
+def lapsing_customers(spark, folder):
+    return engagement.lapsing_customers(_inputs(spark, folder))
+
+
+def stock_out_periods(spark, folder):
+    return stock.stock_out_periods(_inputs(spark, folder))
+
+
+def return_time_curves(spark, folder):
+    return stock.return_time_curves(_inputs(spark, folder))
+
+
+def duplicate_patron_clusters(spark, folder):
+    return duplicates.duplicate_patron_clusters(_inputs(spark, folder).patron)
+
+
+def category_demand_breaks(spark, folder):
+    return demand.category_demand_breaks(_inputs(spark, folder))
+
+
+def category_sequences(spark, folder):
+    return demand.category_sequences(_inputs(spark, folder))
+
+
+def monthly_reach_sketches(spark, folder):
+    """Customers reached per year and category, from summaries stored per month."""
+    store = open_store(spark, folder, "reach")
+    return reach.yearly_reach(store.read(reach_plans.MONTHLY_REACH, reach_plans.update_monthly_reach(store)))
+
+
 def customer_taste_segments(spark, folder, k: int = 6):
     from affinity.operators import models
 

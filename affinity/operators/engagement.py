@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.operators.labelling import LABELLED_RENTALS_CTE, keep_known_customers, labelled_facts
-from affinity.operators.preference import FAVOURITE_CTES, favourites
+from affinity.operators.preference import FAVOURITE_CTES, favourites, label_counts
 from affinity.sources.inputs import Inputs
 
 
@@ -61,6 +61,24 @@ def unseen_favourite_films(inputs: Inputs, k: int = 5) -> DataFrame:
     return best.join(titles, "film_id").select("customer_id", "rank", "film_id", "title", "preferred_category")
 
 
+def lapsing_customers(inputs: Inputs, factor: float = 3.0) -> DataFrame:
+    """Customers silent for more than ``factor`` times their usual gap between visits, with their favourite category.
+
+    A visit is a day with a rental.  ``usual_gap_days`` is the median gap, so a single
+    long pause does not hide that someone stays away.  Customers with one visit have none.
+    """
+    day = F.col("rental_date").cast("date").alias("visit")
+    today = inputs.rental.agg(F.max(F.col("rental_date").cast("date"))).scalar()
+    visits = keep_known_customers(inputs.rental.select("customer_id", day).where("customer_id is not null").distinct(), inputs)
+    before = F.lag("visit").over(Window.partitionBy("customer_id").orderBy("visit"))
+    gaps = visits.withColumn("gap", F.datediff("visit", before))
+    habits = gaps.groupBy("customer_id").agg(F.max("visit").alias("last_visit"), F.median("gap").cast("double").alias("usual_gap_days"))
+    silent = habits.withColumn("silent_days", F.datediff(today, F.col("last_visit")))
+    lapsing = silent.where(F.col("silent_days") > factor * F.col("usual_gap_days"))
+    preferred = favourites(label_counts(inputs), out="preferred_category")
+    return lapsing.join(preferred, "customer_id", "left")
+
+
 CUSTOMER_RETURN_COHORTS_SQL = """with active as (
   select distinct r.customer_id, cast(date_trunc('month', r.rental_date) as date) as month
   from rental r join patron p on r.customer_id = p.customer_id),
@@ -81,3 +99,13 @@ unseen as (
   anti join rented s on s.customer_id = f.customer_id and s.film_id = p.film_id)
 select u.customer_id, cast(u.place as integer) as rank, u.film_id, m.title, u.preferred_category
 from unseen u join film m on m.film_id = u.film_id where u.place <= 5"""
+
+
+LAPSING_CUSTOMERS_SQL = "with " + LABELLED_RENTALS_CTE + "," + FAVOURITE_CTES + """, visits as (
+  select distinct r.customer_id, cast(r.rental_date as date) as visit from rental r join patron p using (customer_id)),
+gaps as (select *, visit - lag(visit) over (partition by customer_id order by visit) as gap from visits),
+habits as (select customer_id, max(visit) as last_visit, cast(median(gap) as double) as usual_gap_days from gaps group by customer_id),
+silent as (
+  select *, cast((select max(cast(rental_date as date)) from rental) - last_visit as integer) as silent_days from habits)
+select s.customer_id, s.last_visit, s.usual_gap_days, s.silent_days, f.mode as preferred_category
+from silent s left join favourite f using (customer_id) where s.silent_days > 3 * s.usual_gap_days"""

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from affinity import jobs
-from affinity.operators import analysis, audits, changes, checks, engagement, labelling, preference, reports
+from affinity.operators import analysis, audits, changes, checks, engagement, labelling, preference, reports, stock
 from affinity.sources import inputs
 
 CASES = {
@@ -55,6 +55,9 @@ CASES = {
     "yearly_favourite_snapshots": (jobs.yearly_favourite_snapshots, analysis.YEARLY_FAVOURITE_SNAPSHOTS_SQL),
     "customer_return_cohorts": (jobs.customer_return_cohorts, engagement.CUSTOMER_RETURN_COHORTS_SQL),
     "unseen_favourite_films": (jobs.unseen_favourite_films, engagement.UNSEEN_FAVOURITE_FILMS_SQL),
+    "lapsing_customers": (jobs.lapsing_customers, engagement.LAPSING_CUSTOMERS_SQL),
+    "stock_out_periods": (jobs.stock_out_periods, stock.STOCK_OUT_PERIODS_SQL),
+    "return_time_curves": (jobs.return_time_curves, stock.RETURN_TIME_CURVES_SQL),
     "rental_join_losses": (jobs.rental_join_losses, audits.RENTAL_JOIN_LOSSES_SQL),
     "duplicate_rental_rows": (jobs.duplicate_rental_rows, audits.DUPLICATE_RENTAL_ROWS_SQL),
     "orphan_references": (jobs.orphan_references, audits.ORPHAN_REFERENCES_SQL),
