@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SAMPLE_DOCUMENTS = 20_000
 MOST_FREQUENT = 200_000
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 
 _MIXED = np.uint64(0x9E3779B97F4A7C15)
 _NONE = (np.empty(0, np.uint64), np.empty(0, np.int64))
