@@ -21,6 +21,7 @@ from affinity.operators import (
     demand,
     duplicates,
     engagement,
+    gateways,
     labelling,
     preference,
     reach,
@@ -28,7 +29,7 @@ from affinity.operators import (
     stock,
 )
 from affinity.plans import append as append_plans
-from affinity.plans import build, export, maintenance, quality
+from affinity.plans import build, erase, export, maintenance, quality, withdraw
 from affinity.plans import reach as reach_plans
 from affinity.plans.store import TableStore
 from affinity.session import new_work_dir
@@ -169,6 +170,31 @@ def compact_rental_store(spark: SparkSession, folder: str, loads: int = 4) -> Da
     return store.read("rental", maintenance.compact_rental_store(store))
 
 
+def withdraw_rental_batches(spark: SparkSession, folder: str, batch_ids: list[int] | None = None) -> DataFrame:
+    """Favourites after the feed was appended and some of its batches (default: the latest) were taken out again."""
+    store = open_store(spark, folder, "withdraw")
+    append_plans.append_rentals(store, store.read("rental_appends"))
+    build.full_build(store)
+    build.summary_quarantine_refresh(store)
+    if batch_ids is None:
+        latest = store.read(append_plans.APPENDED).agg(F.max("batch_id")).first()[0]
+        batch_ids = [] if latest is None else [latest]
+    return store.read("preferred_category", withdraw.withdraw_batches(store, batch_ids))
+
+
+def erase_customers(spark: SparkSession, folder: str, customer_ids: list[int] | None = None) -> DataFrame:
+    """The rental table after customers (default: all inactive ones) were removed from a store with all its tables built."""
+    store = open_store(spark, folder, "erase")
+    build.full_build(store)
+    build.summary_quarantine_refresh(store)
+    if customer_ids is None:
+        customers = store.read("patron").where("active = 0")
+    else:
+        customers = spark.createDataFrame([(k,) for k in customer_ids], "customer_id bigint")
+    erase.erase_customers(store, customers)
+    return store.read("rental")
+
+
 def refresh_on_append(spark: SparkSession, folder: str) -> DataFrame:
     store = open_store(spark, folder, "refresh-on-append")
     build.full_build(store)
@@ -504,6 +530,10 @@ def lapsing_customers(spark, folder):
     return engagement.lapsing_customers(_inputs(spark, folder))
 
 
+def gateway_films(spark, folder):
+    return gateways.gateway_films(_inputs(spark, folder))
+
+
 def stock_out_periods(spark, folder):
     return stock.stock_out_periods(_inputs(spark, folder))
 

@@ -85,3 +85,13 @@ def merged_rentals(store: TableStore, version: Version, path: str) -> dict:
     if not known or known["rentals"] != _states(store, version.tables["rental"]):
         return {}
     return {"labelled_from": known | {"rentals": _states(store, [path])}}
+
+
+def carried_over(store: TableStore, before: Version, after: Version) -> dict:
+    """The manifest's record once ``after`` has changed the inputs of ``before`` and the tables made from them alike."""
+    sources = [
+        {"dimensions": {name: _states(store, version.tables[name]) for name in DIMENSIONS}, "rentals": _states(store, version.tables["rental"])}
+        for version in (before, after)
+        if set(DIMENSIONS) <= set(version.tables)
+    ]
+    return {"labelled_from": sources[1]} if sources and before.meta.get("labelled_from") == sources[0] else {}

@@ -113,6 +113,21 @@ class TableStore:
             fs.remove(self.spark, path)
             del self._schemas[path]
 
+    def remove_unused(self) -> list[str]:
+        """Remove data that no version uses, as far as this object wrote it; return the folders of others that the newest does not use."""
+        versions = [name for name in fs.list_names(self.spark, f"{self.root}/versions") if name.endswith(".json") and not name.startswith("_")]
+        used = set()
+        for name in versions:
+            version = Version.from_json(fs.read_text(self.spark, f"{self.root}/versions/{name}"))
+            used |= {path for table in version.tables.values() for path in table}
+        for path in set(self._schemas) - used:
+            fs.remove(self.spark, path)
+            del self._schemas[path]
+        newest = [path for table in self.latest().tables.values() for path in table]
+        data = f"{self.root}/data"
+        folders = [f"{data}/{table}/{name}" for table in fs.list_names(self.spark, data) for name in fs.list_names(self.spark, f"{data}/{table}")]
+        return sorted(folder for folder in folders if not any(f"{path}/".startswith(f"{folder}/") for path in newest))
+
     # -- data ---------------------------------------------------------------------
     def write(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh data folder of ``table`` and return its path (not yet published)."""
