@@ -1,9 +1,9 @@
 """Running aggregates over the feed with Structured Streaming state.
 
-The state lives in the stream's checkpoint (one entry per label and
-customer, or one sketch per label), so totals survive stops and restarts.
-After every micro-batch the complete aggregate is published as a new store
-version; replays overwrite nothing that readers use.
+Exact totals grow by what a micro-batch adds: the store keeps which customers each
+label has had, and publishes the new ones together with the new totals.  Sketches live in
+the stream's checkpoint, one per label.  Either way totals survive stops and restarts,
+and a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.labelling import copy_labels
+from affinity.plans.labelled import MOST_PIECES
 from affinity.plans.store import TableStore
 from affinity.sources.inputs import Inputs
 from affinity.streaming.feed import read_feed, run_to_end
 
+#: Customers per label and micro-batch; ``is_new`` marks the first time a customer rents in a label.
+SEEN = "category_customers_seen"
+SEEN_COLUMNS = "name string, customer_id bigint, n bigint, is_new boolean"
+TOTALS_COLUMNS = "name string, rentals bigint, customers bigint"
+
 
 def _labelled_feed(inputs: Inputs, feed_rows: DataFrame) -> DataFrame:
     """Feed rows joined to their copy's labels (a stream-static join)."""
@@ -36,15 +42,31 @@ def _publish_snapshot(store: TableStore, table: str, stream: str):
 
 def stream_category_totals(store: TableStore, inputs: Inputs, feed: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running rentals and distinct customers per exact label over the feed."""
-    rows = _labelled_feed(inputs, read_feed(store.spark, feed, max_files_per_trigger))
-    state = rows.groupBy("name", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    stream = "category_totals"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        totals = batch.groupBy("name").agg(F.sum("n").alias("rentals"), F.count("customer_id").alias("customers"))
-        _publish_snapshot(store, "stream_category_totals", "category_totals")(totals, epoch)
+        version = store.latest()
+        streams = dict(version.meta.get("streams", {}))
+        if int(streams.get(stream, -1)) >= epoch:
+            return
+        seen = _read_or_empty(store, SEEN, SEEN_COLUMNS).where("is_new")
+        pairs = batch.groupBy("name", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+        known = seen.select(F.col("name").alias("_name"), F.col("customer_id").alias("_customer"), F.lit(True).alias("_known"))
+        same = F.col("name").eqNullSafe(F.col("_name")) & F.col("customer_id").eqNullSafe(F.col("_customer"))
+        path = store.write(SEEN, pairs.join(known, same, "left").select("name", "customer_id", "n", F.col("_known").isNull().alias("is_new")))
+        added = store.read_path(path).groupBy("name").agg(
+            F.sum("n").alias("rentals"), F.count(F.when(F.col("is_new"), F.col("customer_id"))).alias("customers")
+        )
+        before = _read_or_empty(store, "stream_category_totals", TOTALS_COLUMNS)
+        totals = before.unionByName(added).groupBy("name").agg(F.sum("rentals").alias("rentals"), F.sum("customers").alias("customers"))
+        pieces = {"append": {SEEN: path}, "replace": {"stream_category_totals": totals}}
+        if len(version.tables.get(SEEN, [])) >= MOST_PIECES:
+            pieces = {"replace": {"stream_category_totals": totals, SEEN: seen.unionByName(store.read_path(path).where("is_new"))}}
+        store.commit(**pieces, meta={"streams": streams | {stream: epoch}})
 
-    run_to_end(state.writeStream.outputMode("complete").foreachBatch(handle), checkpoint)
-    return _read_or_empty(store, "stream_category_totals", "name string, rentals bigint, customers bigint")
+    rows = _labelled_feed(inputs, read_feed(store.spark, feed, max_files_per_trigger))
+    run_to_end(rows.writeStream.foreachBatch(handle), checkpoint)
+    return _read_or_empty(store, "stream_category_totals", TOTALS_COLUMNS)
 
 
 def approx_category_customers_stream(

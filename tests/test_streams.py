@@ -175,8 +175,9 @@ def test_replayed_alert_export_is_read_once(spark):
     assert rows(export.read_alert_exports(spark, root + "-none")) == []
 
 
-def test_category_totals_and_dedupe_streams(spark, setting):
+def test_category_totals_and_dedupe_streams(spark, setting, monkeypatch):
     inputs, _, feed = setting
+    monkeypatch.setattr(totals, "MOST_PIECES", 2)
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"))
     got = totals.stream_category_totals(store, inputs, feed, tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp"), max_files_per_trigger=1)
     from affinity.operators.labelling import copy_labels
