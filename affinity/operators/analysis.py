@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.columns import fold_label, fold_text, normalise_email
-from affinity.operators.labelling import copy_labels, keep_known_customers, labelled_facts
+from affinity.operators.labelling import copy_labels, keep_known_customers, known_facts, labelled_facts
 from affinity.operators.preference import favourite_expr, favourite_struct, favourites, label_counts, ranked_labels
 from affinity.operators.reports import detailed_report, summary_report
 from affinity.operators.topk import top_k_per_group
@@ -235,9 +235,8 @@ def monthly_category_rentals(inputs: Inputs) -> DataFrame:
 
 def film_popularity_by_category(inputs: Inputs, k: int = 10) -> DataFrame:
     """The ``k`` most rented films per non-NULL label, by rentals then film id."""
-    facts = labelled_facts(inputs).where(F.col("name").isNotNull())
-    per_customer = facts.groupBy("customer_id", "name", "film_id").agg(F.count(F.lit(1)).alias("n"))
-    per_film = keep_known_customers(per_customer, inputs).groupBy("name", "film_id").agg(F.sum("n").alias("rentals"))
+    facts = known_facts(inputs).where(F.col("name").isNotNull())
+    per_film = facts.groupBy("name", "film_id").agg(F.count(F.lit(1)).alias("rentals"))
     top = top_k_per_group(
         per_film, ["name"], [F.col("rentals").desc(), F.col("film_id").asc()], k, salt_of=F.col("film_id")
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.operators.labelling import keep_known_customers, labelled_facts
+from affinity.operators.labelling import keep_known_customers, known_facts, labelled_facts
 from affinity.sources.inputs import Inputs
 
 
@@ -42,10 +42,9 @@ def category_demand_breaks(inputs: Inputs) -> DataFrame:
     Rentals are counted per month first; a task then cuts one category's months, of which
     there are few however many rentals there are.
     """
-    month = F.trunc(F.col("rental_date").cast("date"), "month")
-    facts = labelled_facts(inputs, ("rental_date",)).where(F.col("name").isNotNull()).withColumn("month", month)
-    per_customer = facts.groupBy("customer_id", "name", "month").agg(F.count(F.lit(1)).alias("rentals"))
-    counts = keep_known_customers(per_customer, inputs).groupBy("name", "month").agg(F.sum("rentals").alias("rentals")).checkpoint()
+    dated = inputs.rental.withColumn("month", F.trunc(F.col("rental_date").cast("date"), "month"))
+    facts = known_facts(inputs.with_rental(dated), ("month",)).where(F.col("name").isNotNull())
+    counts = facts.groupBy("name", "month").agg(F.count(F.lit(1)).alias("rentals")).checkpoint()
     total = counts.groupBy("month").agg(F.sum("rentals").alias("total"))
     months = total.agg(F.array_sort(F.collect_list(F.struct("month", "total")))).scalar()
 

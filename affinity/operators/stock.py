@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.operators.labelling import LABELLED_RENTALS_CTE, keep_known_customers, labelled_facts
+from affinity.operators.labelling import LABELLED_RENTALS_CTE, known_facts
 from affinity.operators.running import running_sum
 from affinity.sources.inputs import Inputs
 
@@ -67,15 +67,14 @@ def return_time_curves(inputs: Inputs) -> DataFrame:
     """``(name, day, at_risk, returned, share_back)``: the share of a category's copies that are back after so many days.
 
     Copies still out count as out for at least the days seen so far (a Kaplan-Meier
-    estimate).  Rentals shrink to one row per customer, category and day first.
+    estimate).  Rentals shrink to one row per category and day first.
     """
     last = inputs.rental.agg(F.greatest(F.max("rental_date"), F.max("return_date"))).scalar()
-    facts = labelled_facts(inputs, ("rental_date", "return_date")).where(F.col("name").isNotNull())
+    facts = known_facts(inputs, ("rental_date", "return_date")).where(F.col("name").isNotNull())
     length = microseconds(F.coalesce("return_date", last)) - microseconds(F.col("rental_date"))
-    lengths = facts.select("customer_id", "name", F.col("return_date").isNotNull().alias("back"), length.alias("length")).where("length >= 0")
+    lengths = facts.select("name", F.col("return_date").isNotNull().alias("back"), length.alias("length")).where("length >= 0")
     day = F.expr("cast(length div 86400000000 as int)").alias("day")
-    per_customer = lengths.groupBy("customer_id", "name", day).agg(F.count(F.lit(1)).alias("rentals"), F.count_if("back").alias("returned"))
-    days = keep_known_customers(per_customer, inputs).groupBy("name", "day").agg(F.sum("rentals").alias("rentals"), F.sum("returned").alias("returned"))
+    days = lengths.groupBy("name", day).agg(F.count(F.lit(1)).alias("rentals"), F.count_if("back").alias("returned"))
     of_name = Window.partitionBy("name").orderBy("day")
     at_risk = F.sum("rentals").over(of_name.rowsBetween(0, Window.unboundedFollowing))
     curve = days.withColumn("at_risk", at_risk).where("returned > 0")

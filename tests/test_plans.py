@@ -63,3 +63,14 @@ def test_duplicate_audit_shuffles_rentals_once(spark, folder):
 def test_favourites_use_one_row_per_customer_and_label(spark, folder):
     text = plan(preference.preferred_category(load_inputs(spark, folder)))
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize("name", ["category_demand_breaks", "film_popularity_by_category", "return_time_curves"])
+def test_totals_over_all_customers_hold_no_row_per_customer(spark, folder, name, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: plans.append(plan(df)) or checkpoint(df, *args))
+    plans.append(plan(getattr(jobs, name)(spark, folder)))
+    keys = [line for text in plans for line in text.splitlines() if line.startswith("Keys [")]
+    assert any("name#" in line for line in keys)
+    assert not any("customer_id#" in line for line in keys)
