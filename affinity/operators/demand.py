@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from affinity.operators.labelling import keep_known_customers, known_facts, labelled_facts
 from affinity.sources.inputs import Inputs
 
+#: Sequences are sent to every task only up to this number.
+MOST_BROADCAST = 100_000
+
 
 def cheapest_cut(named: np.ndarray, total: np.ndarray) -> list[tuple[int, int]]:
     """First and end month of the periods that describe a category's share of all rentals best.
@@ -69,21 +73,34 @@ def category_sequences(inputs: Inputs, one_in: int = 20) -> DataFrame:
 
     A customer discovers a category with the first rental under it.  Sequences grow by one
     category at a time, and only those that enough customers follow grow on, since no
-    longer one can have more.  A follower is held with the moment at which the sequence
-    ended, so a longer one needs only later discoveries.
+    longer one can have more.  A follower is held with the discoveries that come after the
+    sequence, of which there are at most as many as categories.  So a customer's discoveries
+    are brought together once, and only counts of sequences are shuffled after that.
     """
     facts = labelled_facts(inputs, ("rental_date",)).where(F.col("name").isNotNull())
     first = facts.groupBy("customer_id", "name").agg(F.min("rental_date").alias("found"))
-    found = keep_known_customers(first, inputs).checkpoint()
-    everyone = found.select("customer_id").distinct().count()
-    followers, levels = found.select("customer_id", F.array("name").alias("names"), "found"), []
-    while True:
-        later = found.select("customer_id", F.col("name").alias("next"), F.col("found").alias("then"))
-        grown = followers.join(later, "customer_id").where("then > found")
-        grown = grown.select("customer_id", F.array_append("names", F.col("next")).alias("names"), F.col("then").alias("found"))
-        often = grown.groupBy("names").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") * one_in >= everyone).checkpoint()
-        levels.append(often)
-        if often.isEmpty():
+    dated = F.when(F.col("found").isNotNull(), F.struct("found", "name"))
+    discoveries = keep_known_customers(first, inputs).groupBy("customer_id").agg(F.array_sort(F.collect_list(dated)).alias("later"))
+    customers = discoveries.select("later").checkpoint()
+    everyone = customers.count()
+
+    # Followers name their sequence by its number; all start with the empty one.
+    sequences = customers.sparkSession.range(1).select(F.col("id").alias("sequence"), F.array().cast("array<string>").alias("names"))
+    followers = customers.select(F.lit(0).cast("bigint").alias("sequence"), F.lit(None).cast("timestamp_ntz").alias("found"), "later")
+    levels = []
+    for size in count(1):
+        each = followers.select("*", F.posexplode("later").alias("at", "next")).where("found is null or next.found > found")
+        grown = each.select("sequence", "next.name", "next.found", F.expr("slice(later, at + 2, size(later))").alias("later"))
+        counts = grown.groupBy("sequence", "name").agg(F.count(F.lit(1)).alias("customers"))
+        often = counts.where(F.col("customers") * one_in >= (everyone if size > 1 else 0)).join(sequences, "sequence")
+        often = often.select("*", F.monotonically_increasing_id().alias("longer"), F.array_append("names", F.col("name")).alias("grown")).checkpoint()
+        levels.append(often.select(F.col("grown").alias("names"), "customers"))
+        number = often.count()
+        if not number:
             break
-        followers = grown.join(often.select("names"), "names", "left_semi").checkpoint()
-    return reduce(DataFrame.unionByName, levels).withColumn("share", F.col("customers") / F.lit(float(max(1, everyone))))
+        sequences = often.select(F.col("longer").alias("sequence"), F.col("grown").alias("names"))
+        kept = often.select("sequence", "name", "longer")
+        longer = grown.join(F.broadcast(kept) if number <= MOST_BROADCAST else kept, ["sequence", "name"])
+        followers = longer.select(F.col("longer").alias("sequence"), "found", "later")
+    found = reduce(DataFrame.unionByName, levels[1:] or levels)
+    return found.withColumn("share", F.col("customers") / F.lit(float(max(1, everyone))))

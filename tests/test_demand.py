@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql.classic.dataframe import DataFrame
 
 from affinity.operators import demand
 from affinity.schemas import INPUT_SCHEMAS
@@ -73,3 +74,28 @@ def test_sequences_match_brute_force(spark, edge):
     assert expected
     assert rows(demand.category_sequences(rented(spark, edge, rentals * 2), 3)) == sorted(expected)
     assert demand.category_sequences(rented(spark, edge, [])).count() == 0
+
+
+def test_missing_values_and_repeated_customers_in_sequences(spark, edge):
+    day = lambda k: dt.datetime(2024, 1, k)
+    rentals = [
+        (1, 824, day(1)), (1, 4020, day(2)), (1, 3, day(2)), (2, 824, None), (2, 4020, day(3)), (3, 824, None),
+        (None, 824, day(1)), (None, 4020, day(2)), (4, None, day(1)), (99, 824, day(1)), (99, 4020, day(2)),
+    ]
+    inputs = rented(spark, edge, rentals)
+    # Customers count whose only date is missing; names found at one time have no order.
+    expected = [(["Classics", name], 1, 1 / 3) for name in ("Action", "Comedy", "Sports")]
+    assert rows(demand.category_sequences(inputs, 3)) == expected
+    assert rows(demand.category_sequences(inputs, 2)) == []
+    # A patron listed twice follows a sequence once for each choice of its rows.
+    twice = inputs.with_patron(inputs.patron.unionByName(inputs.patron.where("customer_id = 1")))
+    assert rows(demand.category_sequences(twice, 1)) == [(names, 4, 4 / 3) for names, *_ in expected]
+
+
+def test_customers_are_shuffled_once_however_long_their_sequences(spark, edge, monkeypatch):
+    plans, kept = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or kept(df))
+    rentals = [(customer, copy, dt.datetime(2024, 1, day)) for customer in (1, 2) for day, copy in enumerate((824, 4020, 7, 4), 1)]
+    assert demand.category_sequences(rented(spark, edge, rentals)).count() == 11
+    assert "hashpartitioning(customer_id" in plans[0] and len(plans) > 3
+    assert not any("hashpartitioning(customer_id" in plan for plan in plans[1:])
