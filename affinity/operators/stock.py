stock_out_periods: shuffle rentals once, and join copies only to the ends of periods

Symptom: stock_out_periods wrote 477 MB and read 554 MB of shuffle data for 0.10 GB of input.
Evidence: Rentals were shuffled by copy and date and then again by copy, and that result was read twice, for departures and returns. All moments were shuffled once more by film to join the number of copies.
Fix: Rentals are shuffled by copy alone, and one pass gives both moments. The running count starts at the film's copies and counts those left, so the number of copies is joined only to the finished periods. Times of one copy are merged in their sorted order, without a hash table. Moments are shuffled with one time column instead of two.
Effect: at 1 GB of input CPU 991 -> 847 s, shuffle 4.98 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 1002 -> 767 MB; at 6 GB of input CPU 4530 -> 3484 s, shuffle 31.12 -> 19.78 GB, spill 0.00 -> 0.58 GB, read 3.48 -> 3.51 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 841 -> 877 MB; with hot keys, at 1 GB of input CPU 852 -> 756 s, shuffle 4.32 -> 2.65 GB, spill 0.13 -> 0.13 GB, read 0.57 -> 0.58 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1069 -> 767 MB.

@@ -27,17 +27,21 @@ def times_out(inputs: Inputs) -> DataFrame:
     or for ever.  Times that touch or overlap are one.
     """
     copies = inputs.inventory.select("inventory_id", "film_id").where(F.col("film_id").isNotNull())
-    returned = F.max(F.when(F.col("return_date") > F.col("rental_date"), F.col("return_date")))
-    rented = inputs.rental.where(F.col("inventory_id").isNotNull()).groupBy("inventory_id", F.col("rental_date").alias("out_from"))
-    starts = rented.agg(returned.alias("returned"), F.bool_or(F.col("return_date").isNull()).alias("open"))
+    rented = inputs.rental.where(F.col("inventory_id").isNotNull()).select("inventory_id", F.col("rental_date").alias("out_from"), "return_date")
     of_copy = Window.partitionBy("inventory_id").orderBy("out_from")
-    forever = F.lit(FOREVER).cast("timestamp_ntz")
-    until = F.when(F.col("open"), F.greatest(F.coalesce(F.lead("out_from").over(of_copy), forever), "returned")).otherwise(F.col("returned"))
-    times = starts.select("inventory_id", "out_from", until.alias("out_until")).where("out_until is not null")
-    before = F.max("out_until").over(of_copy.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(before.isNull() | (before < F.col("out_from")), 1).otherwise(0)
-    numbered = times.withColumn("begins", begins).withColumn("number", F.sum("begins").over(of_copy))
-    whole = numbered.groupBy("inventory_id", "number").agg(F.min("out_from").alias("out_from"), F.max("out_until").alias("out_until"))
+    # Of the open rentals of one date the last comes just before the next date; the others keep nothing out.
+    open_last = Window.partitionBy("inventory_id").orderBy("out_from", F.col("return_date").asc_nulls_last())
+    following = F.expr(f"lead(out_from, 1, timestamp_ntz'{FOREVER}')").over(open_last)
+    until = rented.withColumn("out_until", F.coalesce("return_date", following))
+    times = until.where("coalesce(out_until > out_from, return_date is null and out_until is not null)")
+    # A copy is out anew where all earlier times have ended, and until the latest of their ends.
+    before = F.max("out_until").over(of_copy.rowsBetween(Window.unboundedPreceding, -1)).alias("before")
+    last = F.max("out_until").over(Window.partitionBy("inventory_id")).alias("last")
+    anew = times.select("*", before, last, F.lead("out_from").over(of_copy).alias("next")).where("before is null or before < out_from")
+    # A time without a start that runs into the next one begins with that.
+    start = F.coalesce("out_from", F.when(F.col("next") <= F.col("out_until"), F.col("next")))
+    end = F.coalesce(F.lead("before").over(of_copy), "last")
+    whole = anew.select("inventory_id", start.alias("out_from"), end.alias("out_until"))
     return whole.join(copies, "inventory_id").select("film_id", "inventory_id", "out_from", "out_until")
 
 
@@ -45,22 +49,27 @@ def stock_out_periods(inputs: Inputs) -> DataFrame:
     """``(film_id, out_from, out_until, copies)``: each unbroken period in which all copies of a film were out.
 
     Sweeps over the moments at which a film's copies leave or return, with a running
-    count of those out.  The count is kept by ranges of time, so a film with a large
+    count of those left.  The count is kept by ranges of time, so a film with a large
     share of all rentals is counted by many tasks.  ``out_until`` is NULL when the
     period has no end.
     """
-    out = times_out(inputs)
-    leave = out.select("film_id", F.col("out_from").alias("time"), F.lit(1).alias("change"))
-    back = out.where(F.col("out_until") < F.lit(FOREVER).cast("timestamp_ntz")).select("film_id", F.col("out_until").alias("time"), F.lit(-1).alias("change"))
-    changes = leave.unionByName(back).groupBy("film_id", "time").agg(F.sum("change").alias("change")).where("change <> 0")
-    copies = inputs.inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
-    moments = changes.withColumn("position", microseconds(F.col("time"))).checkpoint()
-    counted = running_sum(moments, ["film_id"], "position", "change", "out").join(copies, "film_id")
+    leave = F.struct(F.col("out_from").alias("time"), F.lit(-1).cast("bigint").alias("change"))
+    back = F.struct(F.col("out_until").alias("time"), F.lit(1).cast("bigint").alias("change"))
+    moves = times_out(inputs).select("film_id", F.inline(F.array(leave, back)))
+    moves = moves.where((F.col("change") < 0) | (F.col("time") < F.lit(FOREVER).cast("timestamp_ntz")))
+    copies = inputs.inventory.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    # Before any time, which sorts first, all copies are there.
+    stock = copies.select("film_id", F.lit(None).cast("timestamp_ntz").alias("time"), F.col("copies").alias("change"))
+    changes = moves.unionByName(stock).groupBy("film_id", "time").agg(F.sum("change").alias("change")).where("change <> 0 or time is null")
+    moments = changes.select("film_id", microseconds(F.col("time")).alias("position"), "change").checkpoint()
+    counted = running_sum(moments, ["film_id"], "position", "change", "left")
     # Only the ends of the periods are left to be paired.
-    none_left, none_before = F.col("out") == F.col("copies"), F.col("out") - F.col("change") == F.col("copies")
-    ends = counted.where(none_left | none_before).select("film_id", "copies", "time", none_left.alias("begins"))
+    none_left, none_before = F.col("left") == 0, F.col("left") == F.col("change")
+    time = F.expr("timestampadd(MICROSECOND, position, timestamp_ntz'1970-01-01')").alias("time")
+    ends = counted.where(none_left | none_before).select("film_id", time, none_left.alias("begins"))
     until = F.lead("time").over(Window.partitionBy("film_id").orderBy("time"))
-    return ends.withColumn("out_until", until).where("begins").select("film_id", F.col("time").alias("out_from"), "out_until", "copies")
+    periods = ends.withColumn("out_until", until).where("begins").select("film_id", F.col("time").alias("out_from"), "out_until")
+    return periods.join(copies, "film_id")
 
 
 def return_time_curves(inputs: Inputs) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from affinity.operators import stock
 from affinity.schemas import INPUT_SCHEMAS
 from tests.conftest import STAMP, make_inputs, rows
+from tests.test_plans import plan
 
 START = dt.datetime(2024, 3, 30)
 
@@ -66,6 +68,22 @@ def test_periods_match_a_count_of_every_minute(spark, edge):
     assert found == expected
 
 
+def test_missing_dates_and_repeated_rows(spark, edge):
+    rentals = [(3, None, None), (3, None, None), (3, None, 4), (3, 10, 20), (4, None, None), (824, 5, None), (824, 5, None), (824, 5, 6), (824, 9, 12)]
+    inputs = rented(spark, edge, rentals * 2)
+    expected = [(2, at(5), at(12), 1), (3, at(10), at(20), 1), (4, None, None, 1)]
+    assert rows(stock.stock_out_periods(inputs)) == expected
+    twice = replace(inputs, inventory=inputs.inventory.unionByName(inputs.inventory))
+    assert [(film_id, copies) for film_id, _, _, copies in rows(stock.stock_out_periods(twice))] == [(2, 2), (3, 2), (4, 2)]
+    assert rows(stock.stock_out_periods(rented(spark, edge, []))) == []
+
+
+def test_rentals_are_shuffled_by_copy_alone(spark, edge):
+    text = plan(stock.times_out(rented(spark, edge, [(3, 1, 2)])), "simple")
+    by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text)
+    assert by and all(re.fullmatch(r"inventory_id#\d+L", keys) for keys in by)
+
+
 def test_copies_still_out_raise_the_share_at_risk_only(spark, edge):
     day = 24 * 60
     inputs = rented(spark, edge, [(824, 0, day), (824, 0, 3 * day), (824, 2 * day, None), (824, 0, 3 * day + 5), (824, 4 * day, None), (824, 5, 4)])
