withdraw_rental_batches: count stored rentals into the report's columns in one step

Symptom: withdraw_rental_batches wrote and read 49 MB of shuffle data for 0.01 GB of input, and 597 MB for 0.11 GB.
Evidence: The detailed report is built three times from the stored rentals. Each time they were shuffled by contact details and category, and the counts were then shuffled again by contact details.
Fix: The stored rentals are counted into all category columns at once, so each task passes on one row per customer, and one shuffle by contact details is enough. All jobs that build the detailed report from stored tables use this.
Effect: at 1 GB of input CPU 906 -> 711 s, shuffle 6.48 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 4686 -> 2928 s, shuffle 45.56 -> 16.56 GB, spill 4.49 -> 0.09 GB, read 7.87 -> 7.87 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 1208 -> 671 MB; with hot keys, at 1 GB of input CPU 794 -> 686 s, shuffle 5.14 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -62,13 +62,11 @@ def detailed_report_from_stored(labelled: DataFrame, preferred: DataFrame) -> Da
 
     Counts each exact label per customer and attaches the stored ``mode`` as
     the favourite; customers missing from either stored table are left out.
-    The rows are counted by customer and label first, then spread into columns.
+    A customer's rows are counted into all columns at once, so one row per customer is shuffled.
     """
-    name, rentals = F.col("name"), F.col("rentals")
-    counts = labelled.groupBy(*CONTACT_COLUMNS, "name").agg(F.count(F.lit(1)).alias("rentals"))
-    aggs = [F.sum(F.when(name == label, rentals).otherwise(0)).alias(column) for label, column in REPORT_LABELS]
-    aggs.append(F.sum(F.when(name.isNotNull(), rentals).otherwise(0)).alias("total_rentals"))
-    grouped = counts.groupBy(*CONTACT_COLUMNS).agg(*aggs)
+    name = F.col("name")
+    aggs = [F.count_if(name == label).alias(column) for label, column in REPORT_LABELS]
+    grouped = labelled.groupBy(*CONTACT_COLUMNS).agg(*aggs, F.count(name).alias("total_rentals"))
     fav = preferred.select("customer_id", F.col("mode").alias("preferred_film_category"))
     joined = grouped.join(fav, "customer_id").withColumnRenamed("active", "status")
     return _narrow_counts(joined).select(*DETAILED_COLUMNS)

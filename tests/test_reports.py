@@ -1,10 +1,13 @@
 """The four derived tables on the hand-built store: ties, zeros, unlisted and NULL labels."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from affinity.operators import checks, labelling, preference, reports
-from affinity.schemas import DETAILED_REPORT_SCHEMA, LABEL_COLUMNS
+from affinity.schemas import DETAILED_REPORT_SCHEMA, LABEL_COLUMNS, LABELLED_RENTALS_SCHEMA, PREFERRED_SCHEMA
 from tests.conftest import rows
+from tests.test_plans import plan
 
 
 def test_labelled_rentals_is_a_bag(edge):
@@ -77,3 +80,25 @@ def test_narrowing_overflow_fails(spark):
     with pytest.raises(Exception, match="32 bits"):
         df.select(narrow_to_int(F.col("n"), "n")).collect()
     assert df.select(narrow_to_int(F.col("n") - 2_000_000_000, "n")).first()[0] == 1_000_000_000
+
+
+def test_stored_report_keeps_missing_values_and_differing_contacts(spark):
+    # Made-up customers: the second is stored with two addresses, the third without a favourite.
+    stored = spark.createDataFrame([
+        (1, "Ada", None, None, "Action", None), (1, "Ada", None, None, "Action", None), (1, "Ada", None, None, None, None),
+        (2, "Bo", "Birch", "a@example.org", "Western", 1), (2, "Bo", "Birch", "b@example.org", "Music", 1), (3, "Cy", "Cedar", None, "Music", 0),
+    ], LABELLED_RENTALS_SCHEMA)
+    preferred = spark.createDataFrame([(1, "Action"), (2, None)], PREFERRED_SCHEMA)
+    report = reports.detailed_report_from_stored(stored, preferred)
+    wanted = ("customer_id", "email", "status", "action", "music", "total_rentals", "preferred_film_category")
+    assert rows(report, *wanted) == [
+        (1, None, None, 2, 0, 2, "Action"), (2, "a@example.org", 1, 0, 0, 1, None), (2, "b@example.org", 1, 0, 1, 1, None)
+    ]
+    assert rows(reports.detailed_report_from_stored(stored.limit(0), preferred)) == []
+
+
+def test_stored_rentals_are_not_shuffled_by_label(edge):
+    labelled = labelling.customer_rental_categories(edge)
+    text = plan(reports.detailed_report_from_stored(labelled, preference.preferred_category(edge)), "simple")
+    assert "Exchange hashpartitioning(customer_id" in text
+    assert not re.search(r"Exchange hashpartitioning\(.*, active#\d+, name#", text)
